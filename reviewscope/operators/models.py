@@ -95,8 +95,11 @@ def check_training_classes(modelling: DataFrame, variants: Sequence[str]) -> Non
             )
 
 
-def score(model, rows: DataFrame, model_name: str, data_type: str) -> DataFrame:
-    """Predictions of a fitted model: class-1 probability, and class 1 exactly when it exceeds 0.5."""
+def score(model, rows: DataFrame, model_name: str, data_type: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Predictions of a fitted model: class-1 probability, and class 1 exactly when it exceeds 0.5.
+
+    ``keep`` names input columns to carry through.
+    """
     scored = model.transform(rows)
     prob = positive_probability(F.col("probability"))
     return scored.select(
@@ -105,6 +108,7 @@ def score(model, rows: DataFrame, model_name: str, data_type: str) -> DataFrame:
         "id",
         F.when(prob > 0.5, F.lit(1)).otherwise(F.lit(0)).alias("prediction"),
         prob.alias("probability"),
+        *keep,
     )
 
 

@@ -150,3 +150,12 @@ def stage_row_counts(store: TableStore) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def resume_model_grid(store: TableStore, settings: ExperimentSettings | None = None) -> DataFrame:
+    """Complete a stopped model grid: refit only pairs missing or incomplete in model_predictions.
+
+    Complete pairs (every test id exactly once) are kept untouched; each
+    refitted pair replaces its earlier rows as a whole.
+    """
+    return SentimentExperiment(store, None, settings).fit_and_score(only_missing=True)

@@ -1,0 +1 @@
+"""Structured Streaming jobs: ingest, clean and label, score, evaluate."""
