@@ -51,10 +51,27 @@ def join_length_bucket(labelled: DataFrame, reviews_cleaned: DataFrame) -> DataF
     )
 
 
-def scored_rows(predictions: DataFrame, reviews_labels: DataFrame, reviews_cleaned: DataFrame) -> DataFrame:
-    """Predictions with their label and bucket, ready for counting."""
-    return join_length_bucket(
-        join_predictions_labels(predictions, labels_per_variant(reviews_labels)), reviews_cleaned
+def scored_rows(
+    predictions: DataFrame,
+    reviews_labels: DataFrame,
+    reviews_cleaned: DataFrame,
+    variants: Sequence[str] = VARIANTS,
+) -> DataFrame:
+    """Predictions with their label and bucket, ready for counting.
+
+    Equal to ``join_length_bucket(join_predictions_labels(p, labels_per_variant(l)), c)``:
+    a label is the same for every variant, so the (id, data_type) join with
+    the repeated labels is a join on id restricted to the known variants.
+    Both joins are then on id, so the predictions are shuffled once and the
+    two review tables join them on the same partitioning.
+    """
+    truth = reviews_labels.select("id", "rating_label").join(
+        reviews_cleaned.select("id", "length_bucket"), "id", "left"
+    )
+    return (
+        predictions.where(F.col("data_type").isin(list(variants)))
+        .join(truth, "id")
+        .select("model_name", "data_type", "id", "prediction", "probability", "rating_label", "length_bucket")
     )
 
 

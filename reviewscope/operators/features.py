@@ -156,14 +156,17 @@ class FeatureBuild:
 
     def __init__(
         self,
-        reviews_raw: DataFrame,
-        reviews_cleaned: DataFrame,
+        reviews_raw: DataFrame | None,
+        reviews_cleaned: DataFrame | None,
         num_features: int = DEFAULT_NUM_FEATURES,
         idf_fit_filter: F.Column | None = None,
+        documents: DataFrame | None = None,
     ):
-        self.spark = reviews_raw.sparkSession
+        """Build from the stored raw and cleaned tables, or from ready ``documents``
+        (id, data_type, text_field) when both variants come from one frame."""
+        docs = documents if documents is not None else review_documents(reviews_raw, reviews_cleaned)
+        self.spark = docs.sparkSession
         self.num_features = num_features
-        docs = review_documents(reviews_raw, reviews_cleaned)
         self.tf = hashing_tf(feature_tokens(docs), num_features=num_features).persist(
             StorageLevel.MEMORY_AND_DISK
         )

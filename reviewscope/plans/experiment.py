@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.functions.split import DEFAULT_SEED, DEFAULT_TEST_PERCENT
-from reviewscope.functions.text import DEFAULT_BOUNDS, DEFAULT_THRESHOLD
+from reviewscope.functions.text import DEFAULT_BOUNDS, DEFAULT_THRESHOLD, clean_text
 from reviewscope.operators.cleaning import clean_reviews, label_reviews
-from reviewscope.operators.evaluation import confusion_counts, scored_rows, sliced_metrics, with_metrics, SLICE_KEYS, METRICS
-from reviewscope.operators.features import DEFAULT_NUM_FEATURES, VARIANTS, FeatureBuild
+from reviewscope.operators.evaluation import METRICS, SLICE_KEYS, confusion_counts, scored_rows, sliced_metrics, with_metrics
+from reviewscope.operators.features import DEFAULT_NUM_FEATURES, VARIANTS, FeatureBuild, documents_from_columns
 from reviewscope.operators.ingest import ingest_reviews
 from reviewscope.operators.models import MODEL_NAMES, ModellingSet, incomplete_pairs, model_grid
 from reviewscope.session import materialize
@@ -126,7 +126,9 @@ def minimum_slice(feed: DataFrame, settings: ExperimentSettings | None = None) -
     raw = ingest_reviews(feed)
     cleaned = clean_reviews(raw, s.bounds)
     labels = label_reviews(cleaned, s.threshold)
-    build = FeatureBuild(raw, cleaned, s.num_features)
+    both = raw.select("id", "text", clean_text(F.col("text")).alias("clean_text"))
+    docs = documents_from_columns(both, {"raw": "text", "clean": "clean_text"})
+    build = FeatureBuild(None, None, s.num_features, documents=docs)
     modelling = ModellingSet(build.feature_rows(), labels, s.seed, s.test_percent)
     try:
         preds = model_grid(modelling.df, ["NB"], s.variants, s.seed)

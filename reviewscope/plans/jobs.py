@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewscope.operators import cleaning, evaluation, features, ingest, models, split
 from reviewscope.plans import experiment
+from reviewscope.functions.text import clean_text
 from reviewscope.session import materialize
 from reviewscope.sources.feed import read_review_feed
 from reviewscope.sources.tables import TableStore, default_store, scan_table
@@ -34,13 +35,20 @@ def metric_archive_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Reviews:
-    """The raw, cleaned and labelled review frames derived from one feed (lazy)."""
+    """The raw, cleaned and labelled review frames derived from one feed (lazy).
+
+    ``documents`` stacks both text variants straight from each ingested row,
+    so jobs that derive everything from the feed need no join of the raw and
+    cleaned frames.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.feed = feed_of(spark, data_dir)
         self.raw = ingest.ingest_reviews(self.feed)
         self.cleaned = cleaning.clean_reviews(self.raw)
         self.labels = cleaning.label_reviews(self.cleaned)
+        with_clean = self.raw.select("id", "text", clean_text(F.col("text")).alias("clean_text"))
+        self.documents = features.documents_from_columns(with_clean, {"raw": "text", "clean": "clean_text"})
 
 
 def _store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
@@ -133,8 +141,7 @@ def approx_length_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 # -- features --------------------------------------------------------------------------
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = Reviews(spark, data_dir)
-    return features.review_documents(r.raw, r.cleaned)
+    return Reviews(spark, data_dir).documents
 
 
 def tokenize_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +165,7 @@ def hashing_tf_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_build(spark: SparkSession, data_dir: str, produce, idf_fit_filter=None) -> DataFrame:
     """Run ``produce(build)`` over a feature build, materialise it, release the build."""
     r = Reviews(spark, data_dir)
-    build = features.FeatureBuild(r.raw, r.cleaned, idf_fit_filter=idf_fit_filter)
+    build = features.FeatureBuild(None, None, idf_fit_filter=idf_fit_filter, documents=r.documents)
     try:
         return materialize(produce(build))
     finally:
@@ -186,7 +193,7 @@ def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build reviews_features (keyed by id and data_type) and show it sparse."""
     store = _store(spark, data_dir, "feature_table")
     r = Reviews(spark, data_dir)
-    build = features.FeatureBuild(r.raw, r.cleaned)
+    build = features.FeatureBuild(None, None, documents=r.documents)
     try:
         table = store.upsert("reviews_features", build.feature_rows())
     finally:
