@@ -66,3 +66,8 @@ TOKENIZE_SQL = f"""WITH {REVIEW_CTES}
 SELECT id, 'raw' AS data_type, regexp_extract_all({_LOWER}, '[a-z0-9_]+') AS tokens FROM raw
 UNION ALL
 SELECT id, 'clean', regexp_extract_all(clean_text, '[a-z0-9_]+') FROM cleaned"""
+
+UNION_VARIANTS_SQL = f"""WITH {REVIEW_CTES}
+SELECT id, 'raw' AS data_type, coalesce(text, '') AS text_field FROM raw
+UNION ALL
+SELECT id, 'clean', coalesce(clean_text, '') FROM cleaned"""

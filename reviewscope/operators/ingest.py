@@ -84,6 +84,8 @@ def first_records(feed: DataFrame, n: int = DEFAULT_INGEST_LIMIT) -> DataFrame:
     crossing = files.where((F.col("before") < n) & (F.col("upto") > n)).select(
         "landed_at", "file_name", (F.lit(n) - F.col("before")).alias("remaining")
     )
+    # Every file holds at least one record, so ``whole`` has at most ``n`` rows
+    # and ``crossing`` at most one: both broadcasts are bounded by the limit.
     head = feed.join(F.broadcast(whole), ["landed_at", "file_name"], "left_semi")
     in_cut_file = feed.join(F.broadcast(crossing), ["landed_at", "file_name"])
     by_line = Window.partitionBy("landed_at", "file_name").orderBy("line_no")

@@ -27,6 +27,7 @@ ORACLE_SQL: dict[str, str] = {
     "train_test_split": cleaning_sql.TRAIN_TEST_SPLIT_SQL,
     "split_profile": cleaning_sql.SPLIT_PROFILE_SQL,
     "tokenize": cleaning_sql.TOKENIZE_SQL,
+    "union_variants": cleaning_sql.UNION_VARIANTS_SQL,
     "labels_per_variant": evaluation_sql.LABELS_PER_VARIANT_SQL,
     "join_predictions_labels": evaluation_sql.JOIN_PREDICTIONS_LABELS_SQL,
     "join_length_bucket": evaluation_sql.JOIN_LENGTH_BUCKET_SQL,

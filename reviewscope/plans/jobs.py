@@ -4,7 +4,7 @@ Each job takes a session and the folder that holds the input tables
 (``review_feed.parquet``, ``stored_predictions.parquet``,
 ``metric_archive.parquet``) and returns a DataFrame. Jobs that the workflow
 defines as writing a stage table write it into a store under the session's
-warehouse directory (see ``default_store``), each job in its own namespace,
+checkpoint folder (see ``default_store``), each job in its own namespace,
 and return a scan of what they wrote.
 """
 
@@ -144,6 +144,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Reviews(spark, data_dir).documents
 
 
+def union_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both text variants of every review stacked as (id, data_type, text_field) documents."""
+    return _documents(spark, data_dir)
+
+
 def tokenize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.tokenize(_documents(spark, data_dir)).select("id", "data_type", "tokens")
 

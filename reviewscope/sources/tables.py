@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewscope.session import checkpoint_dir
+
 # Schemas and keys of the stage tables.
 REVIEWS_RAW = T.StructType(
     [
@@ -217,8 +219,10 @@ class TableStore:
         group_cols = list(group_cols)
         if self.exists(name):
             current = self.read(name)
+            # No hint: adaptive execution broadcasts the group list when its
+            # measured size is under the threshold, and shuffles it otherwise.
             groups = df.select(*group_cols).distinct()
-            kept = current.join(F.broadcast(groups), on=group_cols, how="left_anti")
+            kept = current.join(groups, on=group_cols, how="left_anti")
             merged = kept.unionByName(df.select(*current.columns))
         else:
             merged = df
@@ -241,17 +245,18 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -
 def default_store(spark: SparkSession, data_dir: str, namespace: str = "experiment") -> TableStore:
     """A store for the tables derived from one input folder.
 
-    It lives under the session's warehouse directory (a shared location on a
-    cluster), in a namespace named after the input folder, so runs over
-    different inputs never mix and a rerun over the same input finds its own
-    tables. ``namespace`` separates independent jobs over the same input.
+    It lives under the session's checkpoint folder (``spark.checkpoint.dir``,
+    shared by all executors on a cluster), in a namespace named after the
+    input folder, so runs over different inputs never mix and a rerun over
+    the same input finds its own tables. ``namespace`` separates independent
+    jobs over the same input.
     """
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    root = checkpoint_dir(spark)
     resolved = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
     digest = hashlib.sha1(resolved.encode("utf-8")).hexdigest()[:12]
     base = os.path.basename(resolved.rstrip("/")) or "root"
     safe = "".join(ch if ch.isalnum() else "_" for ch in base)
-    return TableStore(spark, f"{warehouse.rstrip('/')}/reviewscope/{safe}_{digest}/{namespace}")
+    return TableStore(spark, f"{root.rstrip('/')}/reviewscope/{safe}_{digest}/{namespace}")
 
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
