@@ -30,6 +30,8 @@ from reviewscope.functions.vectors import positive_probability
 from reviewscope.operators.features import VARIANTS
 
 MODEL_NAMES = ("LR", "NB", "DT", "RF", "GBT")
+# Relative number of passes over the data a fit makes; the grid starts the longest fits first.
+FIT_PASSES = {"GBT": 120, "RF": 6, "LR": 10, "DT": 6, "NB": 1}
 DEFAULT_SEED_MODELS = 42
 PREDICTION_COLUMNS = ("model_name", "data_type", "id", "prediction", "probability")
 
@@ -144,9 +146,12 @@ def model_grid(
             [], "model_name string, data_type string, id bigint, prediction int, probability double"
         )
     check_training_classes(modelling, sorted({v for _m, v in todo}))
+    # Fits run concurrently as independent Spark jobs sharing the cluster; the
+    # longest (GBT: twenty sequential trees) start first so they bound the wall time.
+    longest_first = sorted(todo, key=lambda pair: -FIT_PASSES.get(pair[0], 1))
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo)))) as pool:
-        futures = [pool.submit(fit_and_score, modelling, m, v, seed) for m, v in todo]
-        parts = [f.result() for f in futures]
+        futures = {pair: pool.submit(fit_and_score, modelling, pair[0], pair[1], seed) for pair in longest_first}
+        parts = [futures[pair].result() for pair in todo]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
