@@ -98,6 +98,24 @@ def _cells() -> list:
     ]
 
 
+def slice_support(scored: DataFrame, keys: Sequence[str] = SLICE_KEYS) -> DataFrame:
+    """How many labelled predictions each slice's metrics rest on.
+
+    ``n_counted`` rows land in a confusion cell; the rest hold a prediction
+    other than 0 or 1. Thin or one-class slices show up as small
+    ``n_positive`` or ``n_negative``.
+    """
+    p, y = F.col("prediction"), F.col("rating_label")
+    return scored.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(p.isin(0, 1) & y.isin(0, 1)).alias("n_counted"),
+        F.count_if(y == 1).alias("n_positive"),
+        F.count_if(y == 0).alias("n_negative"),
+        F.count_if(p == 1).alias("n_predicted_positive"),
+        (F.count_if(y == 1) / F.count(F.lit(1))).cast("double").alias("positive_share"),
+    )
+
+
 def confusion_counts(scored: DataFrame, keys: Sequence[str] = SLICE_KEYS) -> DataFrame:
     """tp, tn, fp, fn per slice; predictions other than 0 and 1 count in no cell."""
     return scored.groupBy(*keys).agg(*_cells())
@@ -188,6 +206,35 @@ def metrics_report(archive: DataFrame, buckets: Sequence[str] = BUCKETS) -> Data
     return metric_matrix(latest, buckets)
 
 
+def archive_metric_drift(archive: DataFrame) -> DataFrame:
+    """Per slice, how each archived run's metrics moved from the slice's previous run.
+
+    The archive may hold a run's slice more than once; the row with the
+    latest ``computed_at`` stands for it (ties go to the greater metrics, so
+    the choice is repeatable). Runs of a slice are ordered by
+    ``computed_at`` then ``run_id``. The first run of a slice has no previous
+    run and null changes. ``f1_regressed`` marks a drop in F1.
+
+    Each window partition is one slice, whose rows are its runs: the work
+    per task grows with the number of runs, not with the reviews scored.
+    """
+    key = ("run_id", *SLICE_KEYS)
+    rows = archive.select(*key, "computed_at", *[F.col(m).cast("double").alias(m) for m in METRICS])
+    per_run = latest_per_key(rows, key, ("computed_at", *METRICS))
+    w = Window.partitionBy(*SLICE_KEYS).orderBy("computed_at", "run_id")
+    changes = []
+    for m in METRICS:
+        changes += [F.col(m), (F.col(m) - F.lag(m).over(w)).alias(f"{m}_change")]
+    return per_run.select(
+        *SLICE_KEYS,
+        "run_id",
+        "computed_at",
+        F.lag("run_id").over(w).alias("previous_run_id"),
+        *changes,
+        ((F.col("f1_score") - F.lag("f1_score").over(w)) < 0).alias("f1_regressed"),
+    )
+
+
 def prediction_validation(current: DataFrame, review_ids: DataFrame) -> DataFrame:
     """Current predictions that evaluation cannot use or that contradict their probability."""
     ids = review_ids.select("id").distinct().withColumn("_known", F.lit(True))

@@ -55,6 +55,15 @@ WHERE model_name = 'NB' AND data_type = 'clean' AND length_bucket = 'long'"""
 DISTINCT_SLICES_SQL = f"""{BASE}
 SELECT model_name, data_type, length_bucket, count(*) AS n_rows FROM scored GROUP BY ALL"""
 
+SLICE_SUPPORT_SQL = f"""{BASE}
+SELECT model_name, data_type, length_bucket, count(*) AS n_rows,
+       count(*) FILTER (WHERE prediction IN (0, 1) AND rating_label IN (0, 1)) AS n_counted,
+       count(*) FILTER (WHERE rating_label = 1) AS n_positive,
+       count(*) FILTER (WHERE rating_label = 0) AS n_negative,
+       count(*) FILTER (WHERE prediction = 1) AS n_predicted_positive,
+       (count(*) FILTER (WHERE rating_label = 1))::DOUBLE / count(*) AS positive_share
+FROM scored GROUP BY model_name, data_type, length_bucket"""
+
 CONFUSION_COUNTS_SQL = f"{BASE}, {COUNTS}\nSELECT * FROM counts"
 
 SLICED_METRICS_SQL = f"{BASE}, {COUNTS}, {METRICS}\nSELECT * FROM metrics"
@@ -119,3 +128,27 @@ SELECT model_name, data_type, id, problem FROM (
          END AS problem
   FROM cur c LEFT JOIN raw r ON c.id = r.id)
 WHERE problem IS NOT NULL"""
+
+ARCHIVE_METRIC_DRIFT_SQL = """WITH a AS (
+  SELECT run_id, model_name, data_type, length_bucket, computed_at, accuracy::DOUBLE AS accuracy,
+         "precision"::DOUBLE AS "precision", recall::DOUBLE AS recall, f1_score::DOUBLE AS f1_score
+  FROM metric_archive
+),
+per_run AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY run_id, model_name, data_type, length_bucket
+      ORDER BY computed_at DESC, accuracy DESC NULLS LAST, "precision" DESC NULLS LAST,
+               recall DESC NULLS LAST, f1_score DESC NULLS LAST) AS rk
+    FROM a)
+  WHERE rk = 1
+)
+SELECT model_name, data_type, length_bucket, run_id, computed_at,
+       lag(run_id) OVER w AS previous_run_id,
+       accuracy, accuracy - lag(accuracy) OVER w AS accuracy_change,
+       "precision", "precision" - lag("precision") OVER w AS precision_change,
+       recall, recall - lag(recall) OVER w AS recall_change,
+       f1_score, f1_score - lag(f1_score) OVER w AS f1_score_change,
+       (f1_score - lag(f1_score) OVER w) < 0 AS f1_regressed
+FROM per_run
+WINDOW w AS (PARTITION BY model_name, data_type, length_bucket ORDER BY computed_at, run_id)"""

@@ -34,6 +34,7 @@ ORACLE_SQL: dict[str, str] = {
     "variant_filter": evaluation_sql.VARIANT_FILTER_SQL,
     "slice_filter": evaluation_sql.SLICE_FILTER_SQL,
     "distinct_slices": evaluation_sql.DISTINCT_SLICES_SQL,
+    "slice_support": evaluation_sql.SLICE_SUPPORT_SQL,
     "confusion_counts": evaluation_sql.CONFUSION_COUNTS_SQL,
     "sliced_metrics": evaluation_sql.SLICED_METRICS_SQL,
     "overall_model_metrics": evaluation_sql.OVERALL_MODEL_METRICS_SQL,
@@ -42,6 +43,7 @@ ORACLE_SQL: dict[str, str] = {
     "variant_comparison": evaluation_sql.VARIANT_COMPARISON_SQL,
     "metrics_report": evaluation_sql.METRICS_REPORT_SQL,
     "prediction_validation": evaluation_sql.PREDICTION_VALIDATION_SQL,
+    "archive_metric_drift": evaluation_sql.ARCHIVE_METRIC_DRIFT_SQL,
     "stream_ingest_reviews": ingest_sql.INGEST_REVIEWS_SQL,
     "stream_sliced_metrics": evaluation_sql.SLICED_METRICS_SQL,
 }

@@ -346,6 +346,11 @@ def distinct_slices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.distinct_slices(_scored(spark, data_dir))
 
 
+def slice_support_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled predictions, positives and predicted positives behind each slice's metrics."""
+    return evaluation.slice_support(_scored(spark, data_dir))
+
+
 def confusion_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_counts(_scored(spark, data_dir))
 
@@ -377,6 +382,11 @@ def metrics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.metrics_report(metric_archive_of(spark, data_dir))
 
 
+def archive_metric_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run-over-run change of every archived slice metric, flagging F1 drops."""
+    return evaluation.archive_metric_drift(metric_archive_of(spark, data_dir))
+
+
 def prediction_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     r = Reviews(spark, data_dir)
     return evaluation.prediction_validation(_current(spark, data_dir), r.raw.select("id"))
