@@ -159,10 +159,15 @@ def model_grid(
 
 
 class ModellingSet:
-    """A persisted modelling set, released with ``release`` (or as a context manager)."""
+    """A persisted modelling set, released with ``release`` (or as a context manager).
+
+    Only what fits and scoring read is kept: the review text, the widest
+    column of the modelling set, is left out of the cached copy.
+    """
 
     def __init__(self, features: DataFrame, labels: DataFrame, seed: int = DEFAULT_SEED, test_percent: int = DEFAULT_TEST_PERCENT):
-        self.df = modelling_set(features, labels, seed, test_percent).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = modelling_set(features, labels, seed, test_percent).drop("text")
+        self.df = rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     def release(self) -> None:
         self.df.unpersist()
