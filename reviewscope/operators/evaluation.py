@@ -206,6 +206,40 @@ def metrics_report(archive: DataFrame, buckets: Sequence[str] = BUCKETS) -> Data
     return metric_matrix(latest, buckets)
 
 
+def probability_calibration(scored: DataFrame, n_bins: int = 10) -> DataFrame:
+    """Observed positive rate per band of stored class-1 probability, per model and variant.
+
+    Bands are ``n_bins`` equal widths over [0, 1]; a probability of exactly 1
+    falls in the top band. A well calibrated model's ``positive_rate`` is
+    close to its band's ``mean_probability``. Null, NaN or out-of-range
+    probabilities form one band with a null ``bin`` (and a null mean), so
+    every labelled prediction is counted somewhere.
+    """
+    prob = F.col("probability")
+    usable = (prob >= 0) & (prob <= 1)
+    band = F.when(usable, F.least(F.floor(prob * n_bins), F.lit(n_bins - 1)).cast("int"))
+    y = F.col("rating_label")
+    return (
+        scored.withColumn("bin", band)
+        .groupBy("model_name", "data_type", "bin")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(y == 1).alias("n_positive"),
+            F.avg(F.when(usable, prob)).alias("mean_probability"),
+        )
+        .select(
+            "model_name",
+            "data_type",
+            "bin",
+            (F.col("bin") / F.lit(float(n_bins))).alias("bin_low"),
+            "n_rows",
+            "n_positive",
+            "mean_probability",
+            (F.col("n_positive") / F.col("n_rows")).cast("double").alias("positive_rate"),
+        )
+    )
+
+
 def archive_metric_drift(archive: DataFrame) -> DataFrame:
     """Per slice, how each archived run's metrics moved from the slice's previous run.
 

@@ -64,6 +64,18 @@ SELECT model_name, data_type, length_bucket, count(*) AS n_rows,
        (count(*) FILTER (WHERE rating_label = 1))::DOUBLE / count(*) AS positive_share
 FROM scored GROUP BY model_name, data_type, length_bucket"""
 
+PROBABILITY_CALIBRATION_SQL = f"""{BASE},
+banded AS (
+  SELECT *, CASE WHEN probability >= 0 AND probability <= 1
+                 THEN least(floor(probability * 10), 9)::INTEGER END AS bin
+  FROM scored
+)
+SELECT model_name, data_type, bin, bin / 10.0 AS bin_low, count(*) AS n_rows,
+       count(*) FILTER (WHERE rating_label = 1) AS n_positive,
+       avg(CASE WHEN probability >= 0 AND probability <= 1 THEN probability END) AS mean_probability,
+       (count(*) FILTER (WHERE rating_label = 1))::DOUBLE / count(*) AS positive_rate
+FROM banded GROUP BY model_name, data_type, bin"""
+
 CONFUSION_COUNTS_SQL = f"{BASE}, {COUNTS}\nSELECT * FROM counts"
 
 SLICED_METRICS_SQL = f"{BASE}, {COUNTS}, {METRICS}\nSELECT * FROM metrics"

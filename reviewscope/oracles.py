@@ -35,6 +35,7 @@ ORACLE_SQL: dict[str, str] = {
     "slice_filter": evaluation_sql.SLICE_FILTER_SQL,
     "distinct_slices": evaluation_sql.DISTINCT_SLICES_SQL,
     "slice_support": evaluation_sql.SLICE_SUPPORT_SQL,
+    "probability_calibration": evaluation_sql.PROBABILITY_CALIBRATION_SQL,
     "confusion_counts": evaluation_sql.CONFUSION_COUNTS_SQL,
     "sliced_metrics": evaluation_sql.SLICED_METRICS_SQL,
     "overall_model_metrics": evaluation_sql.OVERALL_MODEL_METRICS_SQL,

@@ -351,6 +351,11 @@ def slice_support_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.slice_support(_scored(spark, data_dir))
 
 
+def probability_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive rate against stored probability, in ten bands, per model and variant."""
+    return evaluation.probability_calibration(_scored(spark, data_dir))
+
+
 def confusion_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_counts(_scored(spark, data_dir))
 
