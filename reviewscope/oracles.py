@@ -1,4 +1,4 @@
-"""Reference statements in DuckDB SQL, by the name of the result they compute.
+"""DuckDB statements of results, by the name of the result they compute.
 
 The statements read the input tables as views named after them
 (``review_feed``, ``stored_predictions``, ``metric_archive``) and restate

@@ -1,4 +1,4 @@
-"""Every result with a DuckDB reference statement matches it, on clean and odd data."""
+"""Every result with a DuckDB statement matches it, on clean and odd data."""
 
 import pytest
 
@@ -12,7 +12,7 @@ BATCH_ORACLES = sorted(n for n in oracles.ORACLE_SQL if not n.startswith("stream
 
 @pytest.mark.parametrize("name", BATCH_ORACLES)
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_duckdb_statement(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     df = getattr(jobs, f"{name}_job")(spark, data_dir)
     only_spark, only_sql = diff(df, oracles.ORACLE_SQL[name], data_dir)
