@@ -63,38 +63,71 @@ def ingest_reviews(feed: DataFrame) -> DataFrame:
     return latest_record_per_id(parse_records(feed)).select(*RAW_COLUMNS)
 
 
-def first_records(feed: DataFrame, n: int = DEFAULT_INGEST_LIMIT) -> DataFrame:
+def first_records(feed: DataFrame, n: int = DEFAULT_INGEST_LIMIT, lines_per_block: int = 1 << 16) -> DataFrame:
     """The first ``n`` delivered records in feed order, copies counted.
 
     Ordering every record globally would funnel the feed through one task,
     so the cut is found on per-file counts instead: files before the file
     that crosses ``n`` are taken whole, and that file is cut at the line of
-    its remaining-th record. Rows with the same file and line are copies of
-    one record, so a cut between copies changes no result once ids collapse.
+    its remaining-th record.
+
+    Inside the crossing file, copies of a line (rows equal in file and line)
+    collapse into one row with a count, and the running count of records
+    before each line is a two-level prefix sum: per block of
+    ``lines_per_block`` line numbers, then per line inside its block. No
+    task sees more than one block's distinct lines, however large the file
+    or however many copies a line has. The kept copies are re-created from
+    the count, at most ``n`` rows.
     """
-    files = feed.groupBy("landed_at", "file_name").agg(F.count(F.lit(1)).alias("n_rows"))
-    in_order = Window.orderBy("landed_at", "file_name").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    file_key = ["landed_at", "file_name"]
+    files = feed.groupBy(*file_key).agg(F.count(F.lit(1)).alias("n_rows"))
+    in_order = Window.orderBy(*file_key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     files = files.withColumn("upto", F.sum("n_rows").over(in_order)).withColumn(
         "before", F.col("upto") - F.col("n_rows")
     )
     # Files wholly inside the limit, and the one file (if any) that crosses it.
-    whole = files.where(F.col("upto") <= n).select("landed_at", "file_name")
+    whole = files.where(F.col("upto") <= n).select(*file_key)
     crossing = files.where((F.col("before") < n) & (F.col("upto") > n)).select(
-        "landed_at", "file_name", (F.lit(n) - F.col("before")).alias("remaining")
+        *file_key, (F.lit(n) - F.col("before")).alias("remaining")
     )
     # Every file holds at least one record, so ``whole`` has at most ``n`` rows
     # and ``crossing`` at most one: both broadcasts are bounded by the limit.
-    head = feed.join(F.broadcast(whole), ["landed_at", "file_name"], "left_semi")
-    in_cut_file = feed.join(F.broadcast(crossing), ["landed_at", "file_name"])
-    by_line = Window.partitionBy("landed_at", "file_name").orderBy("line_no")
-    cut = (
-        in_cut_file.withColumn("_pos", F.row_number().over(by_line))
-        .where(F.col("_pos") <= F.col("remaining"))
-        .drop("_pos", "remaining")
+    head = feed.join(F.broadcast(whole), file_key, "left_semi")
+
+    others = [c for c in feed.columns if c not in (*file_key, "line_no")]
+    lines = (
+        feed.join(F.broadcast(crossing), file_key)
+        .groupBy(*file_key, "line_no")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.first("remaining").alias("remaining"),
+            F.first(F.struct(*[F.col(c) for c in others])).alias("_row"),
+        )
+        .withColumn("_block", F.floor(F.col("line_no") / F.lit(lines_per_block)))
+    )
+    blocks = lines.groupBy(*file_key, "_block").agg(
+        F.sum("copies").alias("_block_rows"), F.first("remaining").alias("remaining")
+    )
+    earlier_blocks = Window.partitionBy(*file_key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        blocks.withColumn("_block_before", F.coalesce(F.sum("_block_rows").over(earlier_blocks), F.lit(0)))
+        .where(F.col("_block_before") < F.col("remaining"))
+        .select(*file_key, "_block", "_block_before")
+    )
+    earlier_lines = Window.partitionBy(*file_key, "_block").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    kept = (
+        lines.join(blocks, [*file_key, "_block"])
+        .withColumn(
+            "_before", F.col("_block_before") + F.coalesce(F.sum("copies").over(earlier_lines), F.lit(0))
+        )
+        .withColumn("_keep", F.least(F.col("copies"), F.col("remaining") - F.col("_before")))
+        .where(F.col("_keep") > 0)
     )
-    return head.unionByName(cut)
+    cut = kept.select(*file_key, "line_no", F.explode(F.array_repeat("_row", F.col("_keep").cast("int"))).alias("_r"))
+    cut = cut.select(*file_key, "line_no", *[F.col(f"_r.{c}").alias(c) for c in others])
+    return head.unionByName(cut).select(*feed.columns)
 
 
 def ingest_limit(feed: DataFrame, n: int = DEFAULT_INGEST_LIMIT) -> DataFrame:
