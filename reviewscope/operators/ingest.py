@@ -63,6 +63,10 @@ def ingest_reviews(feed: DataFrame) -> DataFrame:
     return latest_record_per_id(parse_records(feed)).select(*RAW_COLUMNS)
 
 
+# Largest limit for which the list of files wholly inside it is broadcast.
+MAX_BROADCAST_FILES = 1_000_000
+
+
 def first_records(feed: DataFrame, n: int = DEFAULT_INGEST_LIMIT, lines_per_block: int = 1 << 16) -> DataFrame:
     """The first ``n`` delivered records in feed order, copies counted.
 
@@ -91,8 +95,10 @@ def first_records(feed: DataFrame, n: int = DEFAULT_INGEST_LIMIT, lines_per_bloc
         *file_key, (F.lit(n) - F.col("before")).alias("remaining")
     )
     # Every file holds at least one record, so ``whole`` has at most ``n`` rows
-    # and ``crossing`` at most one: both broadcasts are bounded by the limit.
-    head = feed.join(F.broadcast(whole), file_key, "left_semi")
+    # and ``crossing`` at most one. ``whole`` is broadcast only while that
+    # bound is small; above it the join is left to the planner.
+    small = F.broadcast if n <= MAX_BROADCAST_FILES else (lambda df: df)
+    head = feed.join(small(whole), file_key, "left_semi")
 
     others = [c for c in feed.columns if c not in (*file_key, "line_no")]
     lines = (
