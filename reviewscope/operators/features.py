@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import HashingTF, IDF, IDFModel, StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewscope.functions.split import split_of
@@ -276,3 +276,56 @@ def approx_vocabulary_size(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
     return per_doc.join(approx, "data_type", "left").select(
         "data_type", F.coalesce("approx_distinct_tokens", F.lit(0.0)).alias("approx_distinct_tokens"), "n_reviews"
     )
+
+
+def sentiment_tokens(tokens: DataFrame, reviews_labels: DataFrame, k: int = 20, salt_buckets: int = 64) -> DataFrame:
+    """Per variant, the ``k`` feature tokens most tied to positive and to negative reviews.
+
+    A token's strength is the smoothed log-odds of appearing in a positive
+    rather than a negative review, by document frequency:
+    ``ln((pos_docs + 1) / (n_pos + 2)) - ln((neg_docs + 1) / (n_neg + 2))``,
+    taken as is for ``positive`` and negated for ``negative``. Ties go to the
+    token first by code point.
+
+    Counting is one grouped aggregate per (variant, token). The top ``k`` is
+    taken in two stages: within ``salt_buckets`` hash buckets of tokens, then
+    over the ``salt_buckets * k`` survivors. Every global top-``k`` token is
+    in its bucket's top ``k``, so the result is exact, and no task ranks more
+    than one bucket's share of the vocabulary.
+    """
+    label = F.col("label")
+    docs = tokens.select("id", "data_type", "tokens").join(
+        reviews_labels.select("id", F.col("rating_label").alias("label")), "id"
+    )
+    totals = docs.groupBy("data_type").agg(
+        F.count_if(label == 1).alias("n_pos"), F.count_if(label == 0).alias("n_neg")
+    )
+    per_token = (
+        docs.select("data_type", "label", F.explode(F.array_distinct("tokens")).alias("token"))
+        .groupBy("data_type", "token")
+        .agg(F.count_if(label == 1).alias("pos_docs"), F.count_if(label == 0).alias("neg_docs"))
+    )
+    log_odds = F.log((F.col("pos_docs") + 1) / (F.col("n_pos") + 2)) - F.log(
+        (F.col("neg_docs") + 1) / (F.col("n_neg") + 2)
+    )
+    scored = per_token.join(totals, "data_type").withColumn("log_odds", log_odds)
+    sides = F.array(
+        F.struct(F.lit("positive").alias("direction"), F.col("log_odds").alias("strength")),
+        F.struct(F.lit("negative").alias("direction"), (-F.col("log_odds")).alias("strength")),
+    )
+    ranked = scored.select("data_type", "token", "pos_docs", "neg_docs", "log_odds", F.inline(sides))
+    order = [F.col("strength").desc(), F.col("token").asc()]
+    salt = F.pmod(F.xxhash64("token"), F.lit(salt_buckets))
+    in_bucket = Window.partitionBy("data_type", "direction", "_salt").orderBy(*order)
+    candidates = (
+        ranked.withColumn("_salt", salt)
+        .withColumn("_r", F.row_number().over(in_bucket))
+        .where(F.col("_r") <= k)
+        .drop("_salt", "_r")
+    )
+    overall = Window.partitionBy("data_type", "direction").orderBy(*order)
+    return (
+        candidates.withColumn("rank", F.row_number().over(overall))
+        .where(F.col("rank") <= k)
+        .select("data_type", "direction", "rank", "token", "pos_docs", "neg_docs", "log_odds")
+    )

@@ -157,6 +157,12 @@ def feature_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_tokens(_documents(spark, data_dir)).select("id", "data_type", "tokens")
 
 
+def sentiment_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty feature tokens most tied to positive and to negative reviews, per variant."""
+    r = Reviews(spark, data_dir)
+    return features.sentiment_tokens(features.feature_tokens(r.documents), r.labels)
+
+
 def token_variant_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
     r = Reviews(spark, data_dir)
     return features.token_variant_diff(r.raw, r.cleaned)
