@@ -64,6 +64,7 @@ def csv_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lenient_int_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every raw numeric feed value is coerced to an integer; failures give 0."""
     return ingest.lenient_int_profile(feed_of(spark, data_dir))
 
 
@@ -88,10 +89,12 @@ def keyed_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole stored table read back by name, unchanged."""
     return scan_table(spark, data_dir, "review_feed")
 
 
 def feed_validation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric feed field, how many records hold a null or unparsable value that becomes 0."""
     return ingest.feed_validation_report(feed_of(spark, data_dir))
 
 
@@ -109,32 +112,39 @@ def label_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and cleaned text length of every review, in characters."""
     r = Reviews(spark, data_dir)
     return cleaning.text_lengths(r.raw, r.cleaned)
 
 
 def strip_html_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's raw text with every markup tag replaced by a space."""
     return cleaning.stripped_tags(Reviews(spark, data_dir).raw)
 
 
 def strip_symbols_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's raw text lowercased, with every symbol replaced by a space."""
     return cleaning.stripped_symbols(Reviews(spark, data_dir).raw)
 
 
 def length_bucket_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per cleaned-length bucket (bounds 50 and 200 characters)."""
     return cleaning.length_bucket_counts(Reviews(spark, data_dir).cleaned)
 
 
 def rating_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw score value with its parsed score, sentiment label and sentiment word."""
     return ingest.rating_label_profile(feed_of(spark, data_dir))
 
 
 def bucket_label_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, positives and cleaned-length range per length bucket."""
     r = Reviews(spark, data_dir)
     return cleaning.bucket_label_profile(r.cleaned, r.labels)
 
 
 def approx_length_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of raw and cleaned length per bucket."""
     r = Reviews(spark, data_dir)
     return cleaning.approx_length_quantiles(r.raw, r.cleaned)
 
@@ -150,10 +160,12 @@ def union_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowercase word tokens of both text variants of every review."""
     return features.tokenize(_documents(spark, data_dir)).select("id", "data_type", "tokens")
 
 
 def feature_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word tokens without stop words and tokens under three characters, per review and variant."""
     return features.feature_tokens(_documents(spark, data_dir)).select("id", "data_type", "tokens")
 
 
@@ -164,11 +176,13 @@ def sentiment_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_variant_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose raw and cleaned feature tokens differ, with both lists."""
     r = Reviews(spark, data_dir)
     return features.token_variant_diff(r.raw, r.cleaned)
 
 
 def hashing_tf_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature-token counts in 1,024 hashed buckets, one row per review, variant and bucket."""
     tf = features.hashing_tf(features.feature_tokens(_documents(spark, data_dir)))
     return features.term_count_rows(tf)
 
@@ -184,6 +198,7 @@ def _with_build(spark: SparkSession, data_dir: str, produce, idf_fit_filter=None
 
 
 def idf_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverse document frequency of each hashed bucket, fitted per text variant."""
     return _with_build(spark, data_dir, lambda b: features.idf_weight_rows(spark, b.idf_models))
 
 
@@ -197,6 +212,7 @@ def _tfidf_weights(b) -> DataFrame:
 
 
 def tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed term counts weighted by their variant's inverse document frequency."""
     return _with_build(spark, data_dir, _tfidf_weights)
 
 
@@ -222,15 +238,18 @@ def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table as dense lists of 1,024 single-precision floats."""
     return features.feature_export(_feature_rows(spark, data_dir))
 
 
 def feature_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One variant of exported features loaded back as vectors for model fitting."""
     exported = features.feature_export(_feature_rows(spark, data_dir))
     return features.feature_import(exported, "clean").select("id", "indices", "values")
 
 
 def hash_bucket_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed buckets that merge two or more distinct tokens, per variant."""
     def produce(b):
         doc_freq = features.idf_weight_rows(spark, b.idf_models)
         return features.hash_bucket_collisions(b.tf, doc_freq, b.num_features)
@@ -239,6 +258,7 @@ def hash_bucket_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_only_idf_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with inverse document frequencies fitted on training reviews only."""
     def produce(b):
         return features.sparse_view(b.feature_rows()).select("id", "data_type", "indices", "values", "text_field")
 
@@ -246,20 +266,24 @@ def train_only_idf_features_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_vocabulary_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct feature tokens per variant."""
     return features.approx_vocabulary_size(features.feature_tokens(_documents(spark, data_dir)))
 
 
 # -- split and models ----------------------------------------------------------------
 def train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review's training or test assignment by a seeded hash of its id."""
     return split.train_test_split(Reviews(spark, data_dir).raw.select("id"))
 
 
 def split_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and positives in the training and test sets per length bucket."""
     r = Reviews(spark, data_dir)
     return split.split_profile(r.cleaned, r.labels)
 
 
 def join_features_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling set: features and text per variant joined with each review's label."""
     r = Reviews(spark, data_dir)
     table = _feature_rows(spark, data_dir)
     m = models.modelling_set(table, r.labels)
@@ -282,22 +306,27 @@ def _single_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def naive_bayes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multinomial naive Bayes per variant, fitted on training rows, scoring the test rows."""
     return _single_model(spark, data_dir, "NB")
 
 
 def logistic_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression per variant, fitted on training rows, scoring the test rows."""
     return _single_model(spark, data_dir, "LR")
 
 
 def decision_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth-five decision tree per variant, fitted on training rows, scoring the test rows."""
     return _single_model(spark, data_dir, "DT")
 
 
 def random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-tree random forest per variant, fitted on training rows, scoring the test rows."""
     return _single_model(spark, data_dir, "RF")
 
 
 def gradient_boosted_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty rounds of gradient-boosted trees per variant, scoring the test rows."""
     return _single_model(spark, data_dir, "GBT")
 
 
@@ -322,10 +351,12 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labels_per_variant_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's label repeated once per text variant."""
     return evaluation.labels_per_variant(Reviews(spark, data_dir).labels)
 
 
 def join_predictions_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current stored predictions with their true label."""
     r = Reviews(spark, data_dir)
     return evaluation.join_predictions_labels(
         _current(spark, data_dir).drop("scored_at"), evaluation.labels_per_variant(r.labels)
@@ -333,15 +364,18 @@ def join_predictions_labels_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def join_length_bucket_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled predictions with the cleaned text's length bucket."""
     return _scored(spark, data_dir)
 
 
 def variant_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current stored predictions of the clean text variant."""
     rows = evaluation.slice_filter(_current(spark, data_dir), {"data_type": "clean"})
     return rows.select("model_name", "id", "prediction", "probability", "scored_at")
 
 
 def slice_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled predictions of one slice: naive Bayes, clean text, long reviews."""
     rows = evaluation.slice_filter(
         _scored(spark, data_dir), {"model_name": "NB", "data_type": "clean", "length_bucket": "long"}
     )
@@ -349,6 +383,7 @@ def slice_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_slices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model, variant and bucket combinations among labelled predictions, with row counts."""
     return evaluation.distinct_slices(_scored(spark, data_dir))
 
 
@@ -363,6 +398,7 @@ def probability_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def confusion_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True and false positives and negatives per model, variant and bucket."""
     return evaluation.confusion_counts(_scored(spark, data_dir))
 
 
@@ -374,22 +410,27 @@ def sliced_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overall_model_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and class-1 metrics per model and variant over all lengths."""
     return evaluation.overall_model_metrics(_scored(spark, data_dir))
 
 
 def best_model_per_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best model by F1 for each variant and length bucket."""
     return evaluation.best_model_per_slice(evaluation.sliced_metrics(_scored(spark, data_dir)))
 
 
 def metric_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliced metrics laid out with models as rows and length buckets as columns."""
     return evaluation.metric_matrix(evaluation.sliced_metrics(_scored(spark, data_dir)))
 
 
 def variant_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and cleaned-text metrics side by side per metric, model and bucket."""
     return evaluation.variant_comparison(evaluation.sliced_metrics(_scored(spark, data_dir)))
 
 
 def metrics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data from the metric archive: each model's latest value per bucket."""
     return evaluation.metrics_report(metric_archive_of(spark, data_dir))
 
 
@@ -399,21 +440,25 @@ def archive_metric_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current predictions evaluation cannot use or that contradict their probability."""
     r = Reviews(spark, data_dir)
     return evaluation.prediction_validation(_current(spark, data_dir), r.raw.select("id"))
 
 
 # -- whole experiment ---------------------------------------------------------------------
 def sentiment_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole experiment from the feed to model_metrics, writing every stage table."""
     store = _store(spark, data_dir, "sentiment_experiment")
     return experiment.sentiment_experiment(feed_of(spark, data_dir), store)
 
 
 def minimum_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes accuracy on raw and cleaned text by length bucket, from the feed."""
     return experiment.minimum_slice(feed_of(spark, data_dir))
 
 
 def stage_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of every stage table after a full run; refuses empty metrics."""
     store = _store(spark, data_dir, "stage_row_counts")
     experiment.sentiment_experiment(feed_of(spark, data_dir), store)
     return experiment.stage_row_counts(store)
