@@ -141,6 +141,39 @@ def ingest_limit(feed: DataFrame, n: int = DEFAULT_INGEST_LIMIT) -> DataFrame:
     return ingest_reviews(first_records(feed, n))
 
 
+def repeated_review_ids(feed: DataFrame) -> DataFrame:
+    """Parsed review ids delivered more than once, and what the keyed ingest did with them.
+
+    Per id: records (copies included), distinct deliveries (file and line),
+    distinct texts, the first and the latest record in feed order (the
+    latest is the one ingest keeps), and whether the text changed between
+    deliveries. Ids that fail to parse all become 0 and show up here as one
+    large group. Every count is a grouped aggregate with map-side partials,
+    so a hot id costs no more than any other.
+    """
+    parsed = parse_records(feed)
+    order = F.struct(*[F.col(c) for c in FEED_ORDER])
+    where = F.struct("file_name", "line_no")
+    per_id = parsed.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_distinct("file_name", "line_no").alias("n_deliveries"),
+        F.count_distinct("text").alias("n_texts"),
+        F.min_by(where, order).alias("_first"),
+        F.max_by(where, order).alias("_latest"),
+    )
+    return per_id.where(F.col("n_records") > 1).select(
+        "id",
+        "n_records",
+        "n_deliveries",
+        "n_texts",
+        F.col("_first.file_name").alias("first_file_name"),
+        F.col("_first.line_no").alias("first_line_no"),
+        F.col("_latest.file_name").alias("latest_file_name"),
+        F.col("_latest.line_no").alias("latest_line_no"),
+        (F.col("n_texts") > 1).alias("text_changed"),
+    )
+
+
 def _numeric_values(feed: DataFrame) -> DataFrame:
     """One row per (feed row, numeric field) holding the raw text value."""
     pairs = F.array(

@@ -84,3 +84,25 @@ KEYED_UPSERT_SQL = """SELECT model_name, data_type, id, prediction, probability,
 FROM (SELECT *, row_number() OVER (PARTITION BY model_name, data_type, id ORDER BY scored_at DESC) AS rn
       FROM stored_predictions)
 WHERE rn = 1"""
+
+REPEATED_REVIEW_IDS_SQL = f"""WITH {PARSED},
+ranked AS (
+  SELECT id, file_name, line_no,
+         row_number() OVER (PARTITION BY id ORDER BY landed_at, file_name, line_no) AS r_first,
+         row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS r_last
+  FROM parsed
+),
+agg AS (
+  SELECT id, count(*) AS n_records, count(DISTINCT text) AS n_texts FROM parsed GROUP BY id HAVING count(*) > 1
+),
+deliveries AS (
+  SELECT id, count(*) AS n_deliveries FROM (SELECT DISTINCT id, file_name, line_no FROM parsed) GROUP BY id
+)
+SELECT a.id, a.n_records, d.n_deliveries, a.n_texts,
+       f.file_name AS first_file_name, f.line_no AS first_line_no,
+       l.file_name AS latest_file_name, l.line_no AS latest_line_no,
+       a.n_texts > 1 AS text_changed
+FROM agg a
+JOIN deliveries d USING (id)
+JOIN ranked f ON f.id = a.id AND f.r_first = 1
+JOIN ranked l ON l.id = a.id AND l.r_last = 1"""

@@ -16,6 +16,7 @@ ORACLE_SQL: dict[str, str] = {
     "keyed_upsert": ingest_sql.KEYED_UPSERT_SQL,
     "table_scan": ingest_sql.TABLE_SCAN_SQL,
     "feed_validation_report": ingest_sql.FEED_VALIDATION_REPORT_SQL,
+    "repeated_review_ids": ingest_sql.REPEATED_REVIEW_IDS_SQL,
     "rating_label": ingest_sql.RATING_LABEL_SQL,
     "clean_reviews": cleaning_sql.CLEAN_REVIEWS_SQL,
     "label_reviews": cleaning_sql.LABEL_REVIEWS_SQL,

@@ -93,6 +93,11 @@ def table_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "review_feed")
 
 
+def repeated_review_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review ids delivered more than once: counts, first and kept record, and text changes."""
+    return ingest.repeated_review_ids(feed_of(spark, data_dir))
+
+
 def feed_validation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric feed field, how many records hold a null or unparsable value that becomes 0."""
     return ingest.feed_validation_report(feed_of(spark, data_dir))
