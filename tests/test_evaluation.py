@@ -81,3 +81,25 @@ def test_prediction_problems_in_order(spark):
         4: "bad_probability",
         5: "inconsistent",
     }
+
+
+def test_probability_calibration_band_edges(spark):
+    from reviewscope.operators.evaluation import probability_calibration
+
+    # Made-up scored rows: band edges, exactly 1.0, and unusable probabilities.
+    probs = [0.0, 0.1, 0.0999, 0.5, 0.95, 1.0, float("nan"), None, -0.1, 1.1]
+    labels = [0, 1, 0, 1, 1, 1, 0, 1, 0, 1]
+    rows = [("NB", "raw", i, 1, p, y) for i, (p, y) in enumerate(zip(probs, labels))]
+    scored = spark.createDataFrame(
+        rows, "model_name string, data_type string, id bigint, prediction int, probability double, rating_label int"
+    )
+    got = {r["bin"]: r for r in probability_calibration(scored).collect()}
+    assert sorted(got, key=lambda b: -1 if b is None else b) == [None, 0, 1, 5, 9]
+    assert (got[0]["n_rows"], got[0]["n_positive"]) == (2, 0)
+    assert (got[1]["n_rows"], got[1]["n_positive"]) == (1, 1)
+    assert (got[9]["n_rows"], got[9]["n_positive"]) == (2, 2)
+    assert abs(got[9]["mean_probability"] - 0.975) < 1e-12
+    unusable = got[None]
+    assert (unusable["n_rows"], unusable["n_positive"]) == (4, 2)
+    assert unusable["mean_probability"] is None and unusable["bin_low"] is None
+    assert sum(r["n_rows"] for r in got.values()) == len(rows)
