@@ -103,3 +103,36 @@ def test_probability_calibration_band_edges(spark):
     assert (unusable["n_rows"], unusable["n_positive"]) == (4, 2)
     assert unusable["mean_probability"] is None and unusable["bin_low"] is None
     assert sum(r["n_rows"] for r in got.values()) == len(rows)
+
+
+def test_archive_metric_drift_orders_runs_and_picks_one_row_per_run(spark):
+    import datetime as dt
+
+    from reviewscope.operators.evaluation import archive_metric_drift
+
+    t = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    # Made-up archive rows: run 2 is archived twice at the same time with different
+    # metrics, runs 3 and 4 share a timestamp, and one slice has no bucket.
+    rows = [
+        (1, t[0], "NB", "raw", "short", 0.5, 0.5, 0.5, 0.5),
+        (2, t[1], "NB", "raw", "short", 0.6, 0.6, 0.6, 0.6),
+        (2, t[1], "NB", "raw", "short", 0.7, 0.1, 0.1, 0.1),
+        (4, t[2], "NB", "raw", "short", 0.4, 0.4, 0.4, 0.4),
+        (3, t[2], "NB", "raw", "short", 0.8, 0.8, 0.8, 0.8),
+        (1, t[0], "NB", "raw", None, 0.3, 0.3, 0.3, 0.3),
+    ]
+    archive = spark.createDataFrame(
+        rows,
+        "run_id bigint, computed_at timestamp, model_name string, data_type string, length_bucket string, "
+        "accuracy float, precision float, recall float, f1_score float",
+    )
+    got = archive_metric_drift(archive).collect()
+    short = sorted((r for r in got if r["length_bucket"] == "short"), key=lambda r: r["run_id"])
+    assert [r["run_id"] for r in short] == [1, 2, 3, 4]
+    assert [r["previous_run_id"] for r in short] == [None, 1, 2, 3]
+    # The repeated run keeps the row with the greater accuracy.
+    assert abs(short[1]["accuracy"] - 0.7) < 1e-6
+    assert abs(short[1]["f1_score_change"] - (0.1 - 0.5)) < 1e-6
+    assert [r["f1_regressed"] for r in short] == [None, True, False, True]
+    (lone,) = [r for r in got if r["length_bucket"] is None]
+    assert lone["previous_run_id"] is None and lone["accuracy_change"] is None
