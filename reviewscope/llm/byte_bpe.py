@@ -15,8 +15,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +36,12 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Characters of pre-tokens whose ids a worker remembers before it starts anew.
-REMEMBERED_CHARS = 6_000_000
+_SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"  # all of \p{White_Space}
+#: Splits at white space only, by the same rules; no pre-token reaches over these borders.
+WORD_PATTERN = f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+#: Characters of words whose ids a worker remembers before it starts anew.
+REMEMBERED_CHARS = 3_000_000
+GROUP_CHARS = 500_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -84,38 +91,47 @@ def sentencepiece_model(pieces: list[bytes]) -> bytes:
 
 
 class ByteBpe:
-    """Encodes and decodes texts; built from picklable parts, one per Python worker."""
+    """Encodes and decodes texts; built from picklable parts, one per Python worker.
+
+    Words repeat, so the ids of each distinct word are worked out once and then
+    looked up.
+    """
 
     def __init__(self, pieces: list[bytes], model: bytes):
         self.pieces = pieces
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.words = re.compile(WORD_PATTERN).findall
+        self.pre_tokens = regex.compile(SPLIT_PATTERN).findall
         self.characters = byte_characters()
-        self.whole = {piece: struct.pack("<I", rank) for rank, piece in enumerate(pieces)}
         self.known: dict[str, bytes] = {}
         self.chars = 0
 
-    def encode(self, text: str) -> bytes:
-        tokens = self.split(text)
-        new = set(tokens).difference(self.known)
-        if new:
-            if self.chars > REMEMBERED_CHARS:
-                self.known, self.chars, new = {}, 0, set(tokens)
-            self._learn(list(new))
-        return b"".join(map(self.known.__getitem__, tokens))
-
-    def _learn(self, tokens: list[str]) -> None:
-        self.chars += sum(map(len, tokens))
-        rest = []
-        for token in tokens:
-            ids = self.whole.get(token.encode())
-            if ids:
-                self.known[token] = ids
-            else:
-                rest.append(token)
-        mapped = [token.encode().decode("latin-1").translate(self.characters) for token in rest]
-        for token, ids in zip(rest, self.processor.encode(mapped, num_threads=1)):
-            self.known[token] = struct.pack(f"<{len(ids)}I", *ids)
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The packed ids of each text; new words are worked out for several texts at once."""
+        group, chars = [], 0
+        for text in texts:
+            group.append(self.words(text))
+            chars += len(text)
+            if chars > GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, chars = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, group: list[list[str]]) -> list[bytes]:
+        words = set().union(*group)
+        if self.chars > REMEMBERED_CHARS:
+            self.known, self.chars = {}, 0
+        self._learn(list(words.difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, words)) for words in group]
+
+    def _learn(self, words: list[str]) -> None:
+        self.chars += sum(map(len, words))
+        # a run of letters, with or without a space before it, is one pre-token
+        split = [[word] if word.removeprefix(" ").isalpha() else self.pre_tokens(word) for word in words]
+        mapped = [token.encode().decode("latin-1").translate(self.characters) for tokens in split for token in tokens]
+        encoded = iter(self.processor.encode(mapped, num_threads=1))
+        for word, tokens in zip(words, split):
+            self.known[word] = array("I", chain.from_iterable(islice(encoded, len(tokens)))).tobytes()
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -139,7 +155,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text") -> Dat
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(*parts.value)
         for texts in batches:
-            yield pa.array([bpe.encode(text.as_py() or "") for text in texts], pa.binary())
+            yield pa.array(list(bpe.encode(text.as_py() or "" for text in texts)), pa.binary())
 
     return docs.withColumn("ids", encode(F.col(text_col)))
 

@@ -1,4 +1,3 @@
-import hashlib
 import os
 
 import numpy as np
@@ -47,7 +46,7 @@ def test_forgetting_pre_tokens_changes_nothing(monkeypatch, reference):
     monkeypatch.setattr("reviewscope.llm.byte_bpe.REMEMBERED_CHARS", 5)
     pieces = read_ranks(tokenizer_file())
     bpe = ByteBpe(pieces, sentencepiece_model(pieces))
-    for text in TEXTS * 2:
-        ids = np.frombuffer(bpe.encode(text), "<u4").tolist()
-        assert ids == reference.encode_ordinary(text)
-        assert hashlib.sha256(bpe.decode(bpe.encode(text))).digest() == hashlib.sha256(text.encode()).digest()
+    monkeypatch.setattr("reviewscope.llm.byte_bpe.GROUP_CHARS", 20)
+    for text, ids in zip(TEXTS * 2, bpe.encode(TEXTS * 2), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == reference.encode_ordinary(text)
+        assert bpe.decode(ids) == text.encode()
