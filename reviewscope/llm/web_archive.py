@@ -25,7 +25,7 @@ from reviewscope.session import checkpoint_dir
 
 #: Smaller payloads are always stored in full.
 LEAST_REVISIT_BYTES = 100
-#: Payload bytes of an archive file, which a task reads whole.
+#: Payload bytes of an archive file, by the mean payload; a task reads a file whole.
 ARCHIVE_BYTES = 24 << 20
 
 _END = "\r\n\r\n"
@@ -54,8 +54,11 @@ def write_archives(pages: DataFrame, path: str, date: str, archive_bytes: int =
         hashed.groupBy("digest", "size").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("copies")),
         "payloads",
     )
-    total = payloads.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
-    shared = payloads.where((F.col("copies") > 1) & (F.col("size") >= LEAST_REVISIT_BYTES)).select("digest", "first_id")
+    total, records = payloads.agg(F.sum(F.col("size") * F.col("copies")), F.sum("copies")).first()
+    # stored, so that its real size decides how it is joined: a small table leaves the payloads where they are
+    shared = stored(
+        payloads.where((F.col("copies") > 1) & (F.col("size") >= LEAST_REVISIT_BYTES)).select("digest", "first_id"), "shared"
+    )
     revisit = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
 
     http = F.concat(
@@ -81,14 +84,8 @@ def write_archives(pages: DataFrame, path: str, date: str, archive_bytes: int =
     }
     lines = [F.concat(F.lit(f"{key}: "), value) for key, value in headers.items()]  # null without a value, and left out
     record = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit(_END), F.col("block"))
-    files = max(1, -(-int(total) // archive_bytes))
-    (
-        blocks.select(record.alias("record"), F.xxhash64("page_id", "digest").alias("spread"))
-        .repartition(files, "spread")
-        .select("record")
-        .write.option("lineSep", _END)
-        .text(path)
-    )
+    per_file = max(1, archive_bytes * (records or 0) // max(1, total or 0))
+    blocks.select(record.alias("record")).write.option("lineSep", _END).option("maxRecordsPerFile", per_file).text(path)
 
 
 def _record(data: bytes, at: int) -> tuple[dict, int] | str:
