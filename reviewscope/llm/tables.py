@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope.session import checkpoint_dir
@@ -23,3 +26,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows with equal keys, which follow each other, as one table each."""
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
+        values = rows[key].to_numpy()
+        starts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1)]
+        for start, end in zip(starts, starts[1:]):
+            yield rows.slice(start, end - start)
+        rest = rows.slice(starts[-1])  # may go on in the next batch
+    if rest is not None and len(rest):
+        yield rest
