@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from reviewscope.llm.components import connected_components
 from reviewscope.llm.shingles import mixed, shingle_set
-from reviewscope.llm.tables import stored, table
+from reviewscope.llm.tables import runs, stored, table
 
 #: A pair that overlaps by 80 % shares a bucket with a probability of 0.999998, one by 85 % almost surely.
 BANDS, BAND_ROWS = 34, 5
@@ -99,6 +99,8 @@ class Members:
         self.sizes = rows["n_shingles"].to_numpy().astype(float)
         self.samples = rows["samples"].to_numpy().astype(float)
         self.sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(rows), -1)
+        self.buckets = np.array(rows["buckets"].to_pylist())
+        self.bucket = rows["bucket"][0].as_py()
         self.reached = self.reach(self.sizes)
         self.overlap = percent / 100
         self.least = self.overlap - ESTIMATE_MARGIN
@@ -135,34 +137,22 @@ class Members:
             best[closer], source[closer] = found[closer], one
 
     def between_groups(self) -> Iterator[tuple[int, int]]:
-        """Every possible link between members of different groups."""
+        """Every possible link between members of different groups, left to the first bucket that both share."""
         for one in range(len(self.ids) - 1):
             other = self.groups != self.groups[one]
             other[: one + 1] = False
             if other.any():
-                for two in np.flatnonzero(other & (self.estimates(one) >= self.least)):
+                possible = np.flatnonzero(other & (self.estimates(one) >= self.least))
+                first = np.argmax(self.buckets[possible] == self.buckets[one], axis=1)
+                for two in possible[self.buckets[one][first] == self.bucket]:
                     yield one, int(two)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Rows with equal keys, which follow each other, as one table each."""
-    rest = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
-        values = rows[key].to_numpy()
-        starts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1)]
-        for start, end in zip(starts, starts[1:]):
-            yield rows.slice(start, end - start)
-        rest = rows.slice(starts[-1])  # may go on in the next batch
-    if rest is not None and len(rest):
-        yield rest
-
-
 def candidate_pairs(members: DataFrame, percent: int, between_groups: bool) -> DataFrame:
     """Pairs ``a`` < ``b`` of classes to confirm, found bucket by bucket from their sketches."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _runs(batches, "place"):
+        for rows in runs(batches, "place"):
             bucket = Members(rows, percent)
             found = bucket.between_groups() if between_groups else bucket.strongest()
             pairs = np.array([sorted((bucket.ids[one], bucket.ids[two])) for one, two in found], np.int64).reshape(-1, 2)
@@ -174,7 +164,7 @@ def candidate_pairs(members: DataFrame, percent: int, between_groups: bool) -> D
 
 
 def crowded_places(classes: DataFrame) -> DataFrame:
-    """Where classes meet: (``place``, ``class_id``) for every bucket of two or more.
+    """Where classes meet: (``place``, ``bucket``, ``class_id``) for every bucket of two or more.
 
     A large bucket is split into blocks, and each pair of blocks is a place.
     """
@@ -190,7 +180,7 @@ def crowded_places(classes: DataFrame) -> DataFrame:
         buckets.join(crowded, "bucket")
         .withColumn("blocks", blocks)
         .withColumn("own", own)
-        .select("class_id", F.explode(F.when(F.col("blocks") == 1, F.array("bucket")).otherwise(pairs)).alias("place"))
+        .select("class_id", "bucket", F.explode(F.when(F.col("blocks") == 1, F.array("bucket")).otherwise(pairs)).alias("place"))
     )
 
 
@@ -236,7 +226,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = LEAST_PERCENT) -> Data
     named = classes.where("class_id is not null")
     places = stored(crowded_places(named), "places")
     texts = stored(docs.join(places.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
-    members = places.join(named.select("class_id", "n_shingles", "samples", "sketch"), "class_id")
+    members = places.join(named.select("class_id", *payload), "class_id")
 
     apart = members.withColumn("component_id", F.col("class_id"))
     strong = stored(confirmed(candidate_pairs(apart, percent, between_groups=False), texts, percent), "links")

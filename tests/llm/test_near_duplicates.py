@@ -95,6 +95,7 @@ def test_sketch_estimates_stay_within_the_margin():
             rows = pa.table({
                 "class_id": [1, 2], "component_id": [1, 2], "n_shingles": [len(s) for s in sets],
                 "samples": [s[0] for s in sketches], "sketch": [s[1] for s in sketches],
+                "bucket": [0, 0], "buckets": [[0], [0]],
             })
             assert abs(near_duplicates.Members(rows, 80).estimates(0)[1] - exact) < near_duplicates.ESTIMATE_MARGIN
 
