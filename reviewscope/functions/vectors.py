@@ -1,9 +1,8 @@
 """Helpers between MLlib vectors and plain SQL arrays, all evaluated in the JVM.
 
 An MLlib vector is stored as the struct ``(type, size, indices, values)``;
-type 0 is sparse and type 1 dense. ``to_json`` writes that struct, so
-reading it back with ``from_json`` exposes a sparse vector's indices and
-values without densifying it.
+type 0 is sparse and type 1 dense. ``unwrap_udt`` shows that struct, and with
+it a sparse vector's indices and values without densifying it.
 """
 
 from __future__ import annotations
@@ -12,16 +11,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VECTOR_STRUCT = "type tinyint, size int, indices array<int>, values array<double>"
-
-
-def _parts(v: Column) -> Column:
-    return F.from_json(F.to_json(F.struct(v.alias("v"))), f"v struct<{_VECTOR_STRUCT}>").getField("v")
-
 
 def vector_indices(v: Column) -> Column:
     """Stored positions of a vector: a sparse vector's indices, or 0..n-1 for a dense one."""
-    p = _parts(v)
+    p = F.unwrap_udt(v)
     return F.when(
         p.getField("type") == 0, p.getField("indices")
     ).when(
@@ -32,7 +25,7 @@ def vector_indices(v: Column) -> Column:
 
 def vector_values(v: Column) -> Column:
     """Stored values of a vector, matching ``vector_indices``."""
-    return _parts(v).getField("values")
+    return F.unwrap_udt(v).getField("values")
 
 
 def dense_float_array(v: Column) -> Column:

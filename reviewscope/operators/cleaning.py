@@ -21,6 +21,9 @@ from reviewscope.functions.text import (
     strip_symbols,
     text_length,
 )
+from reviewscope.operators.ingest import parse_records
+from reviewscope.sources.feed import FEED_ORDER
+from reviewscope.sources.tables import latest_per_key
 
 CLEANED_COLUMNS = ("id", "score", "clean_text", "clean_text_length", "length_bucket")
 LABEL_COLUMNS = ("id", "rating_label", "sentiment_text")
@@ -48,6 +51,24 @@ def label_reviews(reviews_cleaned: DataFrame, threshold: int = DEFAULT_THRESHOLD
     )
 
 
+def review_truth(
+    feed: DataFrame, threshold: int = DEFAULT_THRESHOLD, bounds: tuple[int, int] = DEFAULT_BOUNDS
+) -> DataFrame:
+    """(id, rating_label, length_bucket) of every review, straight from its delivered records.
+
+    Labels and buckets are worked out record by record, before repeated ids
+    collapse, so the text is never shuffled.
+    """
+    records = parse_records(feed)
+    small = records.select(
+        "id",
+        *FEED_ORDER,
+        rating_label(F.col("score"), threshold).alias("rating_label"),
+        length_bucket(text_length(clean_text(F.col("text"))), bounds).alias("length_bucket"),
+    )
+    return latest_per_key(small, ["id"], FEED_ORDER, ["id", "rating_label", "length_bucket"])
+
+
 def text_lengths(reviews_raw: DataFrame, reviews_cleaned: DataFrame) -> DataFrame:
     """Raw and cleaned text length per review."""
     raw = reviews_raw.select("id", F.coalesce("text_length", text_length(F.coalesce("text", F.lit("")))).alias("text_length"))

@@ -44,13 +44,6 @@ def join_predictions_labels(predictions: DataFrame, labels_by_variant: DataFrame
     )
 
 
-def join_length_bucket(labelled: DataFrame, reviews_cleaned: DataFrame) -> DataFrame:
-    """Attach the cleaned text's bucket to every labelled prediction, raw ones included."""
-    return labelled.join(reviews_cleaned.select("id", "length_bucket"), "id", "left").select(
-        "model_name", "data_type", "id", "prediction", "probability", "rating_label", "length_bucket"
-    )
-
-
 def scored_rows(
     predictions: DataFrame,
     reviews_labels: DataFrame,
@@ -59,15 +52,18 @@ def scored_rows(
 ) -> DataFrame:
     """Predictions with their label and bucket, ready for counting.
 
-    Equal to ``join_length_bucket(join_predictions_labels(p, labels_per_variant(l)), c)``:
-    a label is the same for every variant, so the (id, data_type) join with
-    the repeated labels is a join on id restricted to the known variants.
-    Both joins are then on id, so the predictions are shuffled once and the
-    two review tables join them on the same partitioning.
+    A label is the same for every variant, so no label is repeated per variant:
+    the two review tables are joined on id, and the predictions of the known
+    variants then join them on the same partitioning.
     """
     truth = reviews_labels.select("id", "rating_label").join(
         reviews_cleaned.select("id", "length_bucket"), "id", "left"
     )
+    return with_truth(predictions, truth, variants)
+
+
+def with_truth(predictions: DataFrame, truth: DataFrame, variants: Sequence[str] = VARIANTS) -> DataFrame:
+    """Predictions of the given variants with ``truth``: label and length bucket per review id."""
     return (
         predictions.where(F.col("data_type").isin(list(variants)))
         .join(truth, "id")

@@ -43,11 +43,11 @@ def tokenize_column(text) -> F.Column:
 def review_documents(reviews_raw: DataFrame, reviews_cleaned: DataFrame) -> DataFrame:
     """Two documents per review: (id, data_type, text_field) for 'raw' and 'clean'.
 
-    ``text_field`` is the raw text with null as '' for 'raw', and the cleaned
-    text for 'clean'. Reviews present in only one of the inputs are dropped.
+    ``text_field`` is the raw text for 'raw' and the cleaned text for 'clean',
+    with null as ''. The two tables are stacked, so no text is shuffled.
     """
-    joined = reviews_raw.select("id", "text").join(reviews_cleaned.select("id", "clean_text"), "id")
-    return documents_from_columns(joined, {"raw": "text", "clean": "clean_text"})
+    raw = documents_from_columns(reviews_raw, {"raw": "text"})
+    return raw.unionByName(documents_from_columns(reviews_cleaned, {"clean": "clean_text"}))
 
 
 def documents_from_columns(df: DataFrame, variants: dict[str, str]) -> DataFrame:
@@ -150,8 +150,8 @@ def idf_weight_rows(spark: SparkSession, models: dict[str, IDFModel]) -> DataFra
 class FeatureBuild:
     """Term counts and TF-IDF vectors of both variants, with fitted IDF models.
 
-    The term counts are persisted once, because the IDF fits and the
-    transform both read them; call ``release`` when done.
+    The term counts are persisted once, with nothing but their key, because the
+    IDF fits and the transform both read them; call ``release`` when done.
     """
 
     def __init__(
@@ -167,33 +167,29 @@ class FeatureBuild:
         docs = documents if documents is not None else review_documents(reviews_raw, reviews_cleaned)
         self.spark = docs.sparkSession
         self.num_features = num_features
-        self.tf = hashing_tf(feature_tokens(docs), num_features=num_features).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        self.documents = docs
+        self.tf = self._counted().select("id", "data_type", "tf").persist(StorageLevel.MEMORY_AND_DISK)
         self.idf_models = fit_idf(self.tf, fit_filter=idf_fit_filter)
 
+    def _counted(self) -> DataFrame:
+        return hashing_tf(feature_tokens(self.documents), num_features=self.num_features)
+
     def vectors(self) -> DataFrame:
-        """(id, data_type, tf, features, text_field, tokens)."""
-        return apply_idf(self.tf, self.idf_models)
+        """(id, data_type, features vector), from the persisted counts."""
+        return apply_idf(self.tf, self.idf_models).select("id", "data_type", "features")
 
     def feature_rows(self) -> DataFrame:
-        """The stored feature table: (id, data_type, features vector, text_field)."""
-        return self.vectors().select("id", "data_type", "features", "text_field")
+        """The stored feature table: (id, data_type, features vector, text_field).
+
+        The text is the widest column, so it is not persisted: the documents are
+        read once more, and counted as they pass. Give stored tables or documents.
+        """
+        return apply_idf(self._counted(), self.idf_models).select("id", "data_type", "features", "text_field")
 
     def release(self) -> None:
         self.tf.unpersist()
 
 
-def feature_table(
-    reviews_raw: DataFrame,
-    reviews_cleaned: DataFrame,
-    num_features: int = DEFAULT_NUM_FEATURES,
-    idf_fit_filter: F.Column | None = None,
-) -> DataFrame:
-    """Hashed TF-IDF vectors of both variants for every review, with the source text."""
-    return FeatureBuild(reviews_raw, reviews_cleaned, num_features, idf_fit_filter).feature_rows()
-
-
 def train_only_idf_filter(seed: int = 42, test_percent: int = 20) -> F.Column:
     """Row filter that fits IDF on training reviews only."""
     return split_of(F.col("id"), seed, test_percent) == "train"
@@ -246,15 +242,15 @@ def token_buckets(tokens: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -
     return hashed.select("data_type", "token", F.element_at(vector_indices(F.col("_v")), 1).alias("bucket"))
 
 
-def hash_bucket_collisions(tf: DataFrame, doc_freq: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+def hash_bucket_collisions(tokens: DataFrame, doc_freq: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """Buckets that merge two or more distinct tokens, per variant.
 
-    ``tf`` holds (data_type, tokens) documents; ``doc_freq`` holds
+    ``tokens`` holds (data_type, tokens) documents; ``doc_freq`` holds
     (data_type, bucket, doc_freq). A document has a bucket exactly when it
     holds one of the bucket's tokens, so the bucket's document frequency is
     the number of reviews with at least one colliding token.
     """
-    distinct = tf.select("data_type", F.explode("tokens").alias("token")).distinct()
+    distinct = tokens.select("data_type", F.explode("tokens").alias("token")).distinct()
     buckets = token_buckets(distinct, num_features)
     grouped = buckets.groupBy("data_type", "bucket").agg(
         F.count(F.lit(1)).alias("n_tokens"), F.array_sort(F.collect_list("token")).alias("tokens")

@@ -8,6 +8,8 @@ that every unparsable id becomes, never pile up in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,27 +55,22 @@ def parse_records(feed: DataFrame) -> DataFrame:
     )
 
 
-def latest_record_per_id(parsed: DataFrame) -> DataFrame:
-    """Keep, per parsed id, the record last in feed order (landed_at, file_name, line_no)."""
-    return latest_per_key(parsed, ["id"], FEED_ORDER)
-
-
-def ingest_reviews(feed: DataFrame) -> DataFrame:
-    """The raw review table: one row per parsed id, the latest delivered record winning."""
-    return latest_record_per_id(parse_records(feed)).select(*RAW_COLUMNS)
+def ingest_reviews(feed: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """The raw review table: one row per parsed id, the record last in feed order winning.
 
-
-# Largest limit for which the list of files wholly inside it is broadcast.
-MAX_BROADCAST_FILES = 1_000_000
+    ``columns`` restricts the result; the text is neither read nor shuffled unless it is among them.
+    """
+    return latest_per_key(parse_records(feed), ["id"], FEED_ORDER, columns)
 
 
 def first_records(feed: DataFrame, n: int = DEFAULT_INGEST_LIMIT, lines_per_block: int = 1 << 16) -> DataFrame:
     """The first ``n`` delivered records in feed order, copies counted.
 
     Ordering every record globally would funnel the feed through one task,
-    so the cut is found on per-file counts instead: files before the file
-    that crosses ``n`` are taken whole, and that file is cut at the line of
-    its remaining-th record.
+    so the cut is found on counts instead: first on those of landing days, then
+    on those of the files that landed on the day that crosses ``n``. Days and
+    files before the crossing ones are taken whole, and the crossing file is cut
+    at the line of its remaining-th record.
 
     Inside the crossing file, copies of a line (rows equal in file and line)
     collapse into one row with a count, and the running count of records
@@ -84,25 +81,31 @@ def first_records(feed: DataFrame, n: int = DEFAULT_INGEST_LIMIT, lines_per_bloc
     the count, at most ``n`` rows.
     """
     file_key = ["landed_at", "file_name"]
-    files = feed.groupBy(*file_key).agg(F.count(F.lit(1)).alias("n_rows"))
-    in_order = Window.orderBy(*file_key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    files = files.withColumn("upto", F.sum("n_rows").over(in_order)).withColumn(
-        "before", F.col("upto") - F.col("n_rows")
+    files = feed.groupBy(*file_key).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("_day", F.to_date("landed_at"))
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)  # one row per day
+    days = (
+        files.groupBy("_day")
+        .agg(F.sum("n_rows").alias("_day_rows"))
+        .withColumn("_day_before", F.coalesce(F.sum("_day_rows").over(earlier_days), F.lit(0)))
+        .where(F.col("_day_before") < n)
+        .drop("_day_rows")
+    )
+    earlier_files = Window.partitionBy("_day").orderBy(*file_key).rowsBetween(Window.unboundedPreceding, -1)
+    files = (
+        files.join(days, "_day")
+        .withColumn("before", F.col("_day_before") + F.coalesce(F.sum("n_rows").over(earlier_files), F.lit(0)))
+        .withColumn("upto", F.col("before") + F.col("n_rows"))
     )
     # Files wholly inside the limit, and the one file (if any) that crosses it.
     whole = files.where(F.col("upto") <= n).select(*file_key)
     crossing = files.where((F.col("before") < n) & (F.col("upto") > n)).select(
         *file_key, (F.lit(n) - F.col("before")).alias("remaining")
     )
-    # Every file holds at least one record, so ``whole`` has at most ``n`` rows
-    # and ``crossing`` at most one. ``whole`` is broadcast only while that
-    # bound is small; above it the join is left to the planner.
-    small = F.broadcast if n <= MAX_BROADCAST_FILES else (lambda df: df)
-    head = feed.join(small(whole), file_key, "left_semi")
+    head = feed.join(whole, file_key, "left_semi")
 
     others = [c for c in feed.columns if c not in (*file_key, "line_no")]
     lines = (
-        feed.join(F.broadcast(crossing), file_key)
+        feed.join(F.broadcast(crossing), file_key)  # one row at most
         .groupBy(*file_key, "line_no")
         .agg(
             F.count(F.lit(1)).alias("copies"),
@@ -151,7 +154,7 @@ def repeated_review_ids(feed: DataFrame) -> DataFrame:
     large group. Every count is a grouped aggregate with map-side partials,
     so a hot id costs no more than any other.
     """
-    parsed = parse_records(feed)
+    parsed = parse_records(feed).withColumn("text", F.sha2("text", 256))
     order = F.struct(*[F.col(c) for c in FEED_ORDER])
     where = F.struct("file_name", "line_no")
     per_id = parsed.groupBy("id").agg(
@@ -241,7 +244,6 @@ __all__ = [
     "RAW_COLUMNS",
     "NUMERIC_FIELDS",
     "parse_records",
-    "latest_record_per_id",
     "ingest_reviews",
     "first_records",
     "ingest_limit",

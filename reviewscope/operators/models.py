@@ -66,12 +66,13 @@ def modelling_set(
     seed: int = DEFAULT_SEED,
     test_percent: int = DEFAULT_TEST_PERCENT,
 ) -> DataFrame:
-    """Features joined with labels (inner on id), with the text and the split of each row."""
+    """Features joined with labels (inner on id), with the split of each row, and the text if ``features`` has it."""
+    text = [F.col("text_field").alias("text")] if "text_field" in features.columns else []
     return features.join(labels.select("id", F.col("rating_label").alias("label")), "id").select(
         "id",
         "data_type",
         "features",
-        F.col("text_field").alias("text"),
+        *text,
         "label",
         split_of(F.col("id"), seed, test_percent).alias("split"),
     )
@@ -166,7 +167,7 @@ class ModellingSet:
     """
 
     def __init__(self, features: DataFrame, labels: DataFrame, seed: int = DEFAULT_SEED, test_percent: int = DEFAULT_TEST_PERCENT):
-        rows = modelling_set(features, labels, seed, test_percent).drop("text")
+        rows = modelling_set(features.select("id", "data_type", "features"), labels, seed, test_percent)
         self.df = rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     def release(self) -> None:

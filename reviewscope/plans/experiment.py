@@ -48,7 +48,7 @@ class SentimentExperiment:
         self.feed = feed
         self.settings = settings or ExperimentSettings()
 
-    # Each step writes its table and returns a scan of what was written.
+    # Each step replaces its table and returns a scan of what was written.
     def reset(self) -> None:
         for name in STAGE_TABLES:
             self.store.reset(name)
@@ -56,22 +56,22 @@ class SentimentExperiment:
     def ingest(self) -> DataFrame:
         if self.feed is None:
             raise TableMissing("the ingest step needs the review feed")
-        return self.store.upsert("reviews_raw", ingest_reviews(self.feed))
+        return self.store.overwrite("reviews_raw", ingest_reviews(self.feed))
 
     def clean(self) -> DataFrame:
         raw = self.store.read_nonempty("reviews_raw")
-        return self.store.upsert("reviews_cleaned", clean_reviews(raw, self.settings.bounds))
+        return self.store.overwrite("reviews_cleaned", clean_reviews(raw, self.settings.bounds))
 
     def label(self) -> DataFrame:
         cleaned = self.store.read_nonempty("reviews_cleaned")
-        return self.store.upsert("reviews_labels", label_reviews(cleaned, self.settings.threshold))
+        return self.store.overwrite("reviews_labels", label_reviews(cleaned, self.settings.threshold))
 
     def featurize(self) -> DataFrame:
         raw = self.store.read_nonempty("reviews_raw")
         cleaned = self.store.read_nonempty("reviews_cleaned")
         build = FeatureBuild(raw, cleaned, self.settings.num_features)
         try:
-            return self.store.upsert("reviews_features", build.feature_rows())
+            return self.store.overwrite("reviews_features", build.feature_rows())
         finally:
             build.release()
 
@@ -85,14 +85,16 @@ class SentimentExperiment:
                 stored = self.store.read("model_predictions") if self.store.exists("model_predictions") else None
                 pairs = incomplete_pairs(stored, modelling, s.models, s.variants)
             preds = model_grid(modelling, s.models, s.variants, s.seed, pairs=pairs, parallelism=s.parallelism)
-            return self.store.replace_groups("model_predictions", preds, ["model_name", "data_type"])
+            if only_missing:
+                return self.store.replace_groups("model_predictions", preds, ["model_name", "data_type"])
+            return self.store.overwrite("model_predictions", preds)
 
     def evaluate(self) -> DataFrame:
         preds = self.store.read_nonempty("model_predictions")
         labels = self.store.read_nonempty("reviews_labels")
         cleaned = self.store.read_nonempty("reviews_cleaned")
         metrics = sliced_metrics(scored_rows(preds, labels, cleaned))
-        return self.store.upsert("model_metrics", metrics)
+        return self.store.overwrite("model_metrics", metrics)
 
     def run(self, start_step: int = 0) -> DataFrame:
         """Run from ``start_step`` to the end and return the stored model_metrics."""
@@ -129,7 +131,7 @@ def minimum_slice(feed: DataFrame, settings: ExperimentSettings | None = None) -
     both = raw.select("id", "text", clean_text(F.col("text")).alias("clean_text"))
     docs = documents_from_columns(both, {"raw": "text", "clean": "clean_text"})
     build = FeatureBuild(None, None, s.num_features, documents=docs)
-    modelling = ModellingSet(build.feature_rows(), labels, s.seed, s.test_percent)
+    modelling = ModellingSet(build.vectors(), labels, s.seed, s.test_percent)
     try:
         preds = model_grid(modelling.df, ["NB"], s.variants, s.seed)
         counts = confusion_counts(scored_rows(preds, labels, cleaned))

@@ -39,16 +39,23 @@ class Reviews:
 
     ``documents`` stacks both text variants straight from each ingested row,
     so jobs that derive everything from the feed need no join of the raw and
-    cleaned frames.
+    cleaned frames. ``labels`` and ``truth`` (label and length bucket per review)
+    carry no text through the collapse of repeated ids.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.feed = feed_of(spark, data_dir)
         self.raw = ingest.ingest_reviews(self.feed)
         self.cleaned = cleaning.clean_reviews(self.raw)
-        self.labels = cleaning.label_reviews(self.cleaned)
-        with_clean = self.raw.select("id", "text", clean_text(F.col("text")).alias("clean_text"))
-        self.documents = features.documents_from_columns(with_clean, {"raw": "text", "clean": "clean_text"})
+        self.labels = cleaning.label_reviews(ingest.ingest_reviews(self.feed, ("id", "score")))
+        self.truth = cleaning.review_truth(self.feed)
+        self.documents = _stacked(ingest.ingest_reviews(self.feed, ("id", "text")))
+
+
+def _stacked(reviews_raw: DataFrame) -> DataFrame:
+    """Both text variants of every review, from one row each."""
+    with_clean = reviews_raw.select("id", "text", clean_text(F.col("text")).alias("clean_text"))
+    return features.documents_from_columns(with_clean, {"raw": "text", "clean": "clean_text"})
 
 
 def _store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
@@ -71,20 +78,20 @@ def lenient_int_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed into reviews_raw (keyed by id) and return the table."""
     store = _store(spark, data_dir, "ingest_reviews")
-    return store.upsert("reviews_raw", ingest.ingest_reviews(feed_of(spark, data_dir)))
+    return store.overwrite("reviews_raw", ingest.ingest_reviews(feed_of(spark, data_dir)))
 
 
 def ingest_limit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest only the first 50,000 records in feed order into reviews_raw."""
     store = _store(spark, data_dir, "ingest_limit")
-    store.reset("reviews_raw")
-    return store.upsert("reviews_raw", ingest.ingest_limit(feed_of(spark, data_dir)))
+    return store.overwrite("reviews_raw", ingest.ingest_limit(feed_of(spark, data_dir)))
 
 
 def keyed_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Appended predictions written into a keyed table: per key the latest write wins."""
+    """Appended predictions written into an empty keyed table: per key the latest write wins."""
     store = _store(spark, data_dir, "keyed_upsert")
     stored = stored_predictions_of(spark, data_dir)
+    store.overwrite("scored_predictions", stored.limit(0))
     return store.upsert("scored_predictions", stored, key=evaluation.PREDICTION_KEY, order_by=("scored_at",))
 
 
@@ -107,13 +114,13 @@ def feed_validation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every review into reviews_cleaned (keyed by id) and return the table."""
     store = _store(spark, data_dir, "clean_reviews")
-    return store.upsert("reviews_cleaned", Reviews(spark, data_dir).cleaned)
+    return store.overwrite("reviews_cleaned", Reviews(spark, data_dir).cleaned)
 
 
 def label_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every cleaned review into reviews_labels (keyed by id) and return the table."""
     store = _store(spark, data_dir, "label_reviews")
-    return store.upsert("reviews_labels", Reviews(spark, data_dir).labels)
+    return store.overwrite("reviews_labels", Reviews(spark, data_dir).labels)
 
 
 def text_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,10 +199,9 @@ def hashing_tf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.term_count_rows(tf)
 
 
-def _with_build(spark: SparkSession, data_dir: str, produce, idf_fit_filter=None) -> DataFrame:
+def _with_build(spark: SparkSession, data_dir: str, produce) -> DataFrame:
     """Run ``produce(build)`` over a feature build, materialise it, release the build."""
-    r = Reviews(spark, data_dir)
-    build = features.FeatureBuild(None, None, idf_fit_filter=idf_fit_filter, documents=r.documents)
+    build = features.FeatureBuild(None, None, documents=_documents(spark, data_dir))
     try:
         return materialize(produce(build))
     finally:
@@ -221,35 +227,31 @@ def tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_build(spark, data_dir, _tfidf_weights)
 
 
-def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build reviews_features (keyed by id and data_type) and show it sparse."""
-    store = _store(spark, data_dir, "feature_table")
-    r = Reviews(spark, data_dir)
-    build = features.FeatureBuild(None, None, documents=r.documents)
+def _feature_rows(spark: SparkSession, data_dir: str, job: str, idf_fit_filter=None) -> DataFrame:
+    """Build reviews_features (keyed by id and data_type) from the feed as it is now, and store it."""
+    store = _store(spark, data_dir, job)
+    texts = store.overwrite("review_texts", ingest.ingest_reviews(feed_of(spark, data_dir), ("id", "text")))
+    build = features.FeatureBuild(None, None, idf_fit_filter=idf_fit_filter, documents=_stacked(texts))
     try:
-        table = store.upsert("reviews_features", build.feature_rows())
+        return store.overwrite("reviews_features", build.feature_rows())
     finally:
         build.release()
-    return features.sparse_view(table).select("id", "data_type", "indices", "values", "text_field")
 
 
-def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table of this input, built if it is not there yet."""
-    store = _store(spark, data_dir, "feature_table")
-    if store.exists("reviews_features"):
-        return store.read("reviews_features")
-    feature_table_job(spark, data_dir)
-    return store.read("reviews_features")
+def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build reviews_features and show its vectors sparse."""
+    table = _feature_rows(spark, data_dir, "feature_table")
+    return features.sparse_view(table).select("id", "data_type", "indices", "values", "text_field")
 
 
 def feature_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table as dense lists of 1,024 single-precision floats."""
-    return features.feature_export(_feature_rows(spark, data_dir))
+    return features.feature_export(_feature_rows(spark, data_dir, "feature_export"))
 
 
 def feature_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One variant of exported features loaded back as vectors for model fitting."""
-    exported = features.feature_export(_feature_rows(spark, data_dir))
+    exported = features.feature_export(_feature_rows(spark, data_dir, "feature_import"))
     return features.feature_import(exported, "clean").select("id", "indices", "values")
 
 
@@ -257,17 +259,15 @@ def hash_bucket_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed buckets that merge two or more distinct tokens, per variant."""
     def produce(b):
         doc_freq = features.idf_weight_rows(spark, b.idf_models)
-        return features.hash_bucket_collisions(b.tf, doc_freq, b.num_features)
+        return features.hash_bucket_collisions(features.feature_tokens(b.documents), doc_freq, b.num_features)
 
     return _with_build(spark, data_dir, produce)
 
 
 def train_only_idf_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with inverse document frequencies fitted on training reviews only."""
-    def produce(b):
-        return features.sparse_view(b.feature_rows()).select("id", "data_type", "indices", "values", "text_field")
-
-    return _with_build(spark, data_dir, produce, idf_fit_filter=features.train_only_idf_filter())
+    table = _feature_rows(spark, data_dir, "train_only_idf_features", features.train_only_idf_filter())
+    return features.sparse_view(table).select("id", "data_type", "indices", "values", "text_field")
 
 
 def approx_vocabulary_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +290,7 @@ def split_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_features_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling set: features and text per variant joined with each review's label."""
     r = Reviews(spark, data_dir)
-    table = _feature_rows(spark, data_dir)
+    table = _feature_rows(spark, data_dir, "join_features_labels")
     m = models.modelling_set(table, r.labels)
     return m.select(
         "id", "data_type", "text", "label",
@@ -301,13 +301,14 @@ def join_features_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _single_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     r = Reviews(spark, data_dir)
-    table = _feature_rows(spark, data_dir)
-    modelling = models.ModellingSet(table, r.labels)
+    build = features.FeatureBuild(None, None, documents=r.documents)
+    modelling = models.ModellingSet(build.vectors(), r.labels)
     try:
         preds = models.model_grid(modelling.df, [name])
         return materialize(preds.select("data_type", "id", "prediction", "probability"))
     finally:
         modelling.release()
+        build.release()
 
 
 def naive_bayes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,9 +351,8 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = Reviews(spark, data_dir)
     preds = _current(spark, data_dir).drop("scored_at")
-    return evaluation.scored_rows(preds, r.labels, r.cleaned)
+    return evaluation.with_truth(preds, Reviews(spark, data_dir).truth)
 
 
 def labels_per_variant_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,8 +410,7 @@ def confusion_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliced_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the stored predictions into model_metrics and return the table."""
     store = _store(spark, data_dir, "sliced_metrics")
-    store.reset("model_metrics")
-    return store.upsert("model_metrics", evaluation.sliced_metrics(_scored(spark, data_dir)))
+    return store.overwrite("model_metrics", evaluation.sliced_metrics(_scored(spark, data_dir)))
 
 
 def overall_model_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,7 +446,7 @@ def archive_metric_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current predictions evaluation cannot use or that contradict their probability."""
     r = Reviews(spark, data_dir)
-    return evaluation.prediction_validation(_current(spark, data_dir), r.raw.select("id"))
+    return evaluation.prediction_validation(_current(spark, data_dir), r.labels.select("id"))
 
 
 # -- whole experiment ---------------------------------------------------------------------

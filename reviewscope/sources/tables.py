@@ -120,6 +120,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own_versions: dict[str, list[str]] = {}
 
     # -- file system helpers -------------------------------------------------
     def _fs_path(self, path: str):
@@ -177,9 +178,24 @@ class TableStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._next_version_path(name))
+        path = self._next_version_path(name)
+        writer.parquet(path)
+        self._own_versions.setdefault(name, []).append(path)
         return self.read(name)
 
+    def drop_old_versions(self, name: str, keep: int = 1) -> int:
+        """Delete versions of a table that this store object wrote, but for the last ``keep`` of them.
+
+        Call it when no reader of an older version is left. Versions that other
+        runs wrote stay; a lifecycle rule of the storage can expire those.
+        """
+        own = self._own_versions.get(name, [])
+        old, self._own_versions[name] = own[: len(own) - max(1, keep)], own[-max(1, keep) :]
+        for path in old:
+            fs, p = self._fs_path(path)
+            fs.delete(p, True)
+        return len(old)
+
     def reset(self, name: str) -> DataFrame:
         """Replace the table with an empty one of its declared schema."""
         empty = self.spark.createDataFrame([], table_schema(name))
@@ -199,20 +215,18 @@ class TableStore:
         greatest wins per key; when the stored table carries those columns the
         stored rows compete too, so writing older rows changes nothing.
         Stored rows whose key is absent from ``df`` are kept. Null key parts
-        match nothing, as in a key comparison.
+        equal each other. Either way ``df`` is evaluated once.
         """
         key = list(key or TABLE_KEYS[name])
-        if not self.exists(name):
-            merged = latest_per_key(df, key, order_by) if order_by else df
-            return self.overwrite(name, merged)
-        current = self.read(name)
+        if not self.exists(name) or (current := self.read(name)).isEmpty():
+            return self.overwrite(name, latest_per_key(df, key, order_by) if order_by else df)
+        incoming = df.select(*current.columns)
         if order_by and all(c in current.columns for c in order_by):
-            merged = latest_per_key(current.unionByName(df.select(*current.columns)), key, order_by)
-        else:
-            incoming = latest_per_key(df, key, order_by) if order_by else df
-            kept = current.join(incoming.select(*key), on=key, how="left_anti")
-            merged = kept.unionByName(incoming.select(*current.columns))
-        return self.overwrite(name, merged)
+            return self.overwrite(name, latest_per_key(current.unionByName(incoming), key, order_by))
+        if order_by:
+            incoming = latest_per_key(df, key, order_by, current.columns)
+        both = current.withColumn("_written", F.lit(0)).unionByName(incoming.withColumn("_written", F.lit(1)))
+        return self.overwrite(name, latest_per_key(both, key, ["_written"], current.columns))
 
     def replace_groups(self, name: str, df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
         """Replace whole groups: stored rows of every group present in ``df`` go, others stay."""
@@ -229,29 +243,50 @@ class TableStore:
         return self.overwrite(name, merged)
 
 
-def latest_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    df: DataFrame, key: Sequence[str], order_by: Sequence[str], columns: Sequence[str] | None = None
+) -> DataFrame:
     """One row per key: the row whose ``order_by`` columns are greatest.
 
-    A single hash aggregation with partial (map-side) reduction, so a hot key
-    is reduced inside each task before the shuffle.
+    A single grouped aggregation with partial (map-side) reduction, so a hot key
+    is reduced inside each task before the shuffle. ``columns`` names the result's
+    columns, all of ``df`` by default; the shuffle carries only them and the order.
+    Null key parts equal each other.
     """
     key = list(key)
-    others = [c for c in df.columns if c not in key]
+    columns = list(columns or df.columns)
+    others = [c for c in columns if c not in key]
+    if not others:
+        return df.select(*columns).distinct()
     order = F.struct(*[F.col(c) for c in order_by])
     picked = df.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in others]), order).alias("_row"))
-    return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
+    return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*columns)
+
+
+def store_root(spark: SparkSession) -> str:
+    """The folder of all stage tables, the same for every application that is configured alike.
+
+    ``spark.reviewscope.tables.dir`` names it. Without that setting it is the
+    folder in ``spark.checkpoint.dir`` itself, not the subfolder that Spark adds
+    to it for each application. A checkpoint folder set by a call only lasts as
+    long as its application, and so do the tables under it.
+    """
+    for setting in ("spark.reviewscope.tables.dir", "spark.checkpoint.dir"):
+        configured = spark.conf.get(setting, None)
+        if configured:
+            return configured
+    return checkpoint_dir(spark)
 
 
 def default_store(spark: SparkSession, data_dir: str, namespace: str = "experiment") -> TableStore:
     """A store for the tables derived from one input folder.
 
-    It lives under the session's checkpoint folder (``spark.checkpoint.dir``,
-    shared by all executors on a cluster), in a namespace named after the
-    input folder, so runs over different inputs never mix and a rerun over
-    the same input finds its own tables. ``namespace`` separates independent
-    jobs over the same input.
+    It lies under ``store_root``, in a namespace named after the input folder, so
+    runs over different inputs never mix and a later application over the same
+    input finds the tables. ``namespace`` separates independent jobs over the
+    same input.
     """
-    root = checkpoint_dir(spark)
+    root = store_root(spark)
     resolved = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
     digest = hashlib.sha1(resolved.encode("utf-8")).hexdigest()[:12]
     base = os.path.basename(resolved.rstrip("/")) or "root"
@@ -259,6 +294,13 @@ def default_store(spark: SparkSession, data_dir: str, namespace: str = "experime
     return TableStore(spark, f"{root.rstrip('/')}/reviewscope/{safe}_{digest}/{namespace}")
 
 
-def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a whole stored Parquet table ``<root>/<name>.parquet`` by name, unchanged."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def scan_table(spark: SparkSession, root: str | None, name: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Read a whole stored table by name, unchanged.
+
+    With a ``root`` it is the file or folder ``<root>/<name>.<fmt>``. Without one,
+    ``fmt`` is a connector that finds the table by its ``options``, to which
+    ``table`` is added unless given.
+    """
+    if root is None:
+        return spark.read.format(fmt).options(**{"table": name} | options).load()
+    return spark.read.format(fmt).options(**options).load(f"{root.rstrip('/')}/{name}.{fmt}")
