@@ -6,6 +6,8 @@ same stage as the scan that feeds them and never shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,24 +32,30 @@ LABEL_COLUMNS = ("id", "rating_label", "sentiment_text")
 BUCKETS = ("short", "medium", "long")
 
 
-def clean_reviews(reviews_raw: DataFrame, bounds: tuple[int, int] = DEFAULT_BOUNDS) -> DataFrame:
-    """Cleaned text, its length and length bucket for every review; none is dropped."""
+def clean_reviews(
+    reviews_raw: DataFrame, bounds: tuple[int, int] = DEFAULT_BOUNDS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Cleaned text, its length and length bucket for every review; none is dropped. ``keep`` names more columns."""
     cleaned = clean_text(F.col("text"))
-    return reviews_raw.select("id", "score", cleaned.alias("clean_text")).select(
+    return reviews_raw.select("id", "score", cleaned.alias("clean_text"), *keep).select(
         "id",
         "score",
         "clean_text",
         text_length(F.col("clean_text")).alias("clean_text_length"),
         length_bucket(text_length(F.col("clean_text")), bounds).alias("length_bucket"),
+        *keep,
     )
 
 
-def label_reviews(reviews_cleaned: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Binary sentiment label and word from the star score, for every review."""
+def label_reviews(
+    reviews_cleaned: DataFrame, threshold: int = DEFAULT_THRESHOLD, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Binary sentiment label and word from the star score, for every review. ``keep`` names more columns."""
     return reviews_cleaned.select(
         "id",
         rating_label(F.col("score"), threshold).alias("rating_label"),
         sentiment_text(F.col("score"), threshold).alias("sentiment_text"),
+        *keep,
     )
 
 

@@ -62,12 +62,17 @@ def scored_rows(
     return with_truth(predictions, truth, variants)
 
 
-def with_truth(predictions: DataFrame, truth: DataFrame, variants: Sequence[str] = VARIANTS) -> DataFrame:
+def with_truth(
+    predictions: DataFrame,
+    truth: DataFrame,
+    variants: Sequence[str] = VARIANTS,
+    keep: Sequence[str] = ("probability",),
+) -> DataFrame:
     """Predictions of the given variants with ``truth``: label and length bucket per review id."""
     return (
         predictions.where(F.col("data_type").isin(list(variants)))
         .join(truth, "id")
-        .select("model_name", "data_type", "id", "prediction", "probability", "rating_label", "length_bucket")
+        .select("model_name", "data_type", "id", "prediction", *keep, "rating_label", "length_bucket")
     )
 
 

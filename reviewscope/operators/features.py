@@ -50,15 +50,15 @@ def review_documents(reviews_raw: DataFrame, reviews_cleaned: DataFrame) -> Data
     return raw.unionByName(documents_from_columns(reviews_cleaned, {"clean": "clean_text"}))
 
 
-def documents_from_columns(df: DataFrame, variants: dict[str, str]) -> DataFrame:
-    """Stack one document per variant from text columns of the same row."""
+def documents_from_columns(df: DataFrame, variants: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """Stack one document per variant from text columns of the same row. ``keep`` names more columns."""
     docs = F.array(
         *[
             F.struct(F.lit(name).alias("data_type"), F.coalesce(F.col(col), F.lit("")).alias("text_field"))
             for name, col in variants.items()
         ]
     )
-    return df.select("id", F.inline(docs))
+    return df.select("id", *keep, F.inline(docs))
 
 
 def tokenize(docs: DataFrame, text_col: str = "text_field") -> DataFrame:

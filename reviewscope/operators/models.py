@@ -121,10 +121,19 @@ def fit_variant(modelling: DataFrame, model_name: str, data_type: str, seed: int
     return make_classifier(model_name, seed).fit(train)
 
 
-def fit_and_score(modelling: DataFrame, model_name: str, data_type: str, seed: int = DEFAULT_SEED_MODELS) -> DataFrame:
-    model = fit_variant(modelling, model_name, data_type, seed)
-    test = modelling.where((F.col("data_type") == data_type) & (F.col("split") == "test"))
-    return score(model, test, model_name, data_type)
+def fit_pairs(
+    modelling: DataFrame, pairs: Sequence[tuple[str, str]], seed: int = DEFAULT_SEED_MODELS, parallelism: int = 4
+) -> dict[tuple[str, str], object]:
+    """The fitted model of each (model_name, data_type) pair.
+
+    Fits run concurrently as independent Spark jobs sharing the cluster; the
+    longest (GBT: twenty sequential trees) start first so they bound the wall time.
+    """
+    check_training_classes(modelling, sorted({variant for _name, variant in pairs}))
+    longest_first = sorted(pairs, key=lambda pair: -FIT_PASSES.get(pair[0], 1))
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(pairs)))) as pool:
+        futures = {pair: pool.submit(fit_variant, modelling, *pair, seed) for pair in longest_first}
+        return {pair: futures[pair].result() for pair in pairs}
 
 
 def model_grid(
@@ -146,13 +155,11 @@ def model_grid(
         return modelling.sparkSession.createDataFrame(
             [], "model_name string, data_type string, id bigint, prediction int, probability double"
         )
-    check_training_classes(modelling, sorted({v for _m, v in todo}))
-    # Fits run concurrently as independent Spark jobs sharing the cluster; the
-    # longest (GBT: twenty sequential trees) start first so they bound the wall time.
-    longest_first = sorted(todo, key=lambda pair: -FIT_PASSES.get(pair[0], 1))
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo)))) as pool:
-        futures = {pair: pool.submit(fit_and_score, modelling, pair[0], pair[1], seed) for pair in longest_first}
-        parts = [futures[pair].result() for pair in todo]
+    test = modelling.where(F.col("split") == "test")
+    parts = [
+        score(model, test.where(F.col("data_type") == variant), name, variant)
+        for (name, variant), model in fit_pairs(modelling, todo, seed, parallelism).items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
