@@ -7,6 +7,10 @@ Parquet feed table keeps that shape; CSV files are read into the same shape.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,33 +60,42 @@ def read_review_feed(spark: SparkSession, path: str) -> DataFrame:
 def read_review_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read delivered CSV files into the feed shape.
 
-    Fields are picked by header name and kept as text; other columns are
-    ignored and missing ones are null. Quoted fields may hold commas, doubled
+    Fields are picked by header name, file by file, and kept as text; other
+    columns are ignored and missing ones are null. Files with equal headers are
+    read together, so the plan grows with the number of different headers, not
+    of files. Quoted fields may hold commas, doubled
     quotes and newlines (``multi_line``; each file is then read by one task, so
     callers with single-line files can turn it off). ``line_no`` is the
     record's ordinal within its file plus one, which preserves record order;
     ``landed_at`` is the file's modification time.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", multi_line)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    present = set(raw.columns)
-    cols = [
-        (F.col(f"`{header}`") if header in present else F.lit(None).cast("string")).alias(feed)
-        for header, feed in CSV_HEADER_TO_FEED.items()
-    ]
-    with_meta = raw.select(
-        *cols,
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.monotonically_increasing_id().alias("_ordinal"),
-    )
+    options = {"header": True, "multiLine": multi_line, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+
+    def columns_of(file: str) -> tuple[str, ...]:
+        return tuple(spark.read.options(**options).csv(file).columns)
+
+    files = [unquote(file) for file in spark.read.options(**options).csv(path).inputFiles()]
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for file, header in zip(files, pool.map(columns_of, files)):
+            by_header.setdefault(header, []).append(file)
+
+    def records(header: tuple[str, ...], group: list[str]) -> DataFrame:
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
+        cols = [
+            (F.col(f"`{name}`") if name in header else F.lit(None).cast("string")).alias(feed)
+            for name, feed in CSV_HEADER_TO_FEED.items()
+        ]
+        return spark.read.options(**options).schema(schema).csv(group).select(
+            *cols,
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.monotonically_increasing_id().alias("_ordinal"),
+        )
+
+    if not by_header:
+        return spark.createDataFrame([], FEED_SCHEMA)
+    with_meta = reduce(DataFrame.unionByName, [records(*group) for group in by_header.items()])
     # Every file is one split when multi_line is on, so the ordinal grows with
     # the record position inside the file; rebase it per file to start at 2
     # (line 1 is the header).
