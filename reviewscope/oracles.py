@@ -1,12 +1,12 @@
 """DuckDB statements of results, by the name of the result they compute.
 
 The statements read the input tables as views named after them
-(``review_feed``, ``stored_predictions``, ``metric_archive``) and restate
+(``review_feed``, ``stored_predictions`` and so on) and restate
 the workflow's rules independently of Spark; the test suite compares each
 Spark result with its statement.
 """
 
-from reviewscope.operators import cleaning_sql, evaluation_sql, ingest_sql
+from reviewscope.operators import cleaning_sql, comparison_sql, evaluation_sql, ingest_sql
 
 ORACLE_SQL: dict[str, str] = {
     "csv_ingest": ingest_sql.CSV_INGEST_SQL,
@@ -46,6 +46,11 @@ ORACLE_SQL: dict[str, str] = {
     "metrics_report": evaluation_sql.METRICS_REPORT_SQL,
     "prediction_validation": evaluation_sql.PREDICTION_VALIDATION_SQL,
     "archive_metric_drift": evaluation_sql.ARCHIVE_METRIC_DRIFT_SQL,
+    "model_version_comparison": comparison_sql.MODEL_VERSION_COMPARISON_SQL,
+    "paired_significance": comparison_sql.PAIRED_SIGNIFICANCE_SQL,
+    "probability_ranking": comparison_sql.PROBABILITY_RANKING_SQL,
+    "product_sentiment_trend": comparison_sql.PRODUCT_SENTIMENT_TREND_SQL,
+    "hard_reviews": comparison_sql.HARD_REVIEWS_SQL,
     "stream_ingest_reviews": ingest_sql.INGEST_REVIEWS_SQL,
     "stream_sliced_metrics": evaluation_sql.SLICED_METRICS_SQL,
 }

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewscope.operators import cleaning, evaluation, features, ingest, models, split
+from reviewscope.operators import cleaning, comparison, evaluation, features, ingest, models, split
 from reviewscope.plans import experiment
 from reviewscope.functions.text import clean_text
 from reviewscope.session import materialize
@@ -449,6 +449,39 @@ def prediction_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.prediction_validation(_current(spark, data_dir), r.labels.select("id"))
 
 
+# -- model comparisons ----------------------------------------------------------------
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = evaluation.labels_per_variant(Reviews(spark, data_dir).labels)
+    return evaluation.join_predictions_labels(_current(spark, data_dir), labels)
+
+
+def model_version_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each retrained model version got newly right and newly wrong against the one before."""
+    versioned = scan_table(spark, data_dir, "versioned_predictions")
+    return comparison.model_version_comparison(versioned, Reviews(spark, data_dir).labels)
+
+
+def paired_significance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which differences between models and text variants are more than chance."""
+    return comparison.paired_significance(_scored(spark, data_dir))
+
+
+def probability_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve and the best probability cut of every model and variant."""
+    return comparison.probability_ranking(_labelled(spark, data_dir))
+
+
+def product_sentiment_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's share of positive reviews month by month."""
+    return comparison.product_sentiment_trend(feed_of(spark, data_dir))
+
+
+def hard_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews that most models get wrong, with their stars and text."""
+    reviews = ingest.ingest_reviews(feed_of(spark, data_dir), ("id", "score", "text"))
+    return comparison.hard_reviews(_labelled(spark, data_dir), reviews)
+
+
 # -- whole experiment ---------------------------------------------------------------------
 def sentiment_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole experiment from the feed to model_metrics, writing every stage table."""

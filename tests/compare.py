@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("review_feed", "stored_predictions", "metric_archive")
+TABLES = ("review_feed", "stored_predictions", "versioned_predictions", "metric_archive")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
