@@ -142,6 +142,13 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+def _small(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+    """Parts of the batches, so that a worker holds few results at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch[at : at + rows]
+
+
 def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
     """Add ``ids``: the token ids of each whole text as packed little-endian 32-bit integers.
 
@@ -154,7 +161,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text") -> Dat
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(*parts.value)
-        for texts in batches:
+        for texts in _small(batches):
             yield pa.array(list(bpe.encode(text.as_py() or "" for text in texts)), pa.binary())
 
     return docs.withColumn("ids", encode(F.col(text_col)))
@@ -165,11 +172,11 @@ def decode_ids(docs: DataFrame, rank_file: str, ids_col: str = "ids") -> DataFra
     pieces = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         piece = pieces.value.__getitem__
-        return pa.array(
-            [b"".join(map(piece, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in ids], pa.binary()
-        )
+        for ids in _small(batches):
+            texts = [b"".join(map(piece, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in ids]
+            yield pa.array(texts, pa.binary())
 
     return docs.withColumn("decoded", decode(F.col(ids_col)))
 
