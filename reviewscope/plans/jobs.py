@@ -10,15 +10,19 @@ and return a scan of what they wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewscope.operators import cleaning, comparison, evaluation, features, ingest, models, split
+from reviewscope.operators import cleaning, comparison, evaluation, features, ingest, models, scoring, split, validation
 from reviewscope.plans import experiment
+from reviewscope.functions.split import split_of
 from reviewscope.functions.text import clean_text
 from reviewscope.session import materialize
-from reviewscope.sources.feed import read_review_feed
-from reviewscope.sources.tables import TableStore, default_store, scan_table
+from reviewscope.sources.feed import FEED_ORDER, read_review_feed
+from reviewscope.sources.migration import migrate_tables
+from reviewscope.sources.tables import STAGE_TABLES, TableStore, default_store, latest_per_key, scan_table, store_root
 
 
 # -- inputs ---------------------------------------------------------------------
@@ -482,6 +486,52 @@ def hard_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.hard_reviews(_labelled(spark, data_dir), reviews)
 
 
+# -- validation of the classifiers -------------------------------------------------------
+def cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ten model and variant pairs on five folds of the reviews."""
+    build = features.FeatureBuild(None, None, documents=_documents(spark, data_dir))
+    try:
+        return validation.cross_validation(build.vectors(), Reviews(spark, data_dir).labels)
+    finally:
+        build.release()
+
+
+def rolling_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes on each month, fitted on all months before it."""
+    r = Reviews(spark, data_dir)
+    landed = latest_per_key(ingest.parse_records(r.feed), ["id"], FEED_ORDER, ["id", "landed_at"])
+    months = landed.select("id", F.trunc("landed_at", "month").alias("month"))
+    return validation.rolling_backtest(r.documents, r.labels, months)
+
+
+def preprocessing_ablation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each token rule is worth to naive Bayes."""
+    r = Reviews(spark, data_dir)
+    return validation.preprocessing_ablation(r.documents, r.labels)
+
+
+def score_with_saved_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store the ten models, then score the test reviews from the stored form."""
+    r = Reviews(spark, data_dir)
+    path = f"{store_root(spark).rstrip('/')}/reviewscope/models-{uuid.uuid4().hex}"
+    scoring.fit_scoring_models(r.documents, r.labels, idf_fit_filter=features.train_only_idf_filter()).save(path)
+    tests = r.documents.where(split_of(F.col("id")) == "test")
+    return scoring.score_documents(tests, scoring.ScoringModels.load(path))
+
+
+def migrate_stage_tables_job(spark: SparkSession, data_dir: str, fmt: str = "orc") -> DataFrame:
+    """Build the six stage tables, copy them into another format and compare the copies."""
+    r = Reviews(spark, data_dir)
+    _feature_rows(spark, data_dir, "migrate_stage_tables")
+    store = _store(spark, data_dir, "migrate_stage_tables")
+    store.overwrite("reviews_raw", r.raw)
+    store.overwrite("reviews_cleaned", r.cleaned)
+    store.overwrite("reviews_labels", r.labels)
+    store.overwrite("model_predictions", _current(spark, data_dir).drop("scored_at"))
+    store.overwrite("model_metrics", evaluation.sliced_metrics(_scored(spark, data_dir)))
+    return migrate_tables(store, STAGE_TABLES, f"{store.root}/copy-{uuid.uuid4().hex}", fmt)
+
+
 # -- whole experiment ---------------------------------------------------------------------
 def sentiment_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole experiment from the feed to model_metrics, writing every stage table."""
