@@ -147,45 +147,40 @@ def idf_weight_rows(spark: SparkSession, models: dict[str, IDFModel]) -> DataFra
     return spark.createDataFrame(rows, "data_type string, bucket int, n_docs bigint, doc_freq bigint, weight double")
 
 
+def term_counts(documents: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+    """(id, data_type, tf, text_field): hashed counts of each document's feature tokens."""
+    return hashing_tf(feature_tokens(documents), num_features=num_features).select("id", "data_type", "tf", "text_field")
+
+
+def feature_rows(counts: DataFrame, idf_fit_filter: F.Column | None = None) -> DataFrame:
+    """The feature table (id, data_type, features vector, text_field) of ``term_counts`` rows.
+
+    The IDF fits and the transform each read the counts, so give a stored table:
+    the fits then scan the counts alone, and no text is kept in memory.
+    """
+    models = fit_idf(counts, fit_filter=idf_fit_filter)
+    return apply_idf(counts, models).select("id", "data_type", "features", "text_field")
+
+
 class FeatureBuild:
-    """Term counts and TF-IDF vectors of both variants, with fitted IDF models.
+    """TF-IDF vectors of both variants without their text, with fitted IDF models.
 
     The term counts are persisted once, with nothing but their key, because the
     IDF fits and the transform both read them; call ``release`` when done.
     """
 
     def __init__(
-        self,
-        reviews_raw: DataFrame | None,
-        reviews_cleaned: DataFrame | None,
-        num_features: int = DEFAULT_NUM_FEATURES,
-        idf_fit_filter: F.Column | None = None,
-        documents: DataFrame | None = None,
+        self, documents: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, idf_fit_filter: F.Column | None = None
     ):
-        """Build from the stored raw and cleaned tables, or from ready ``documents``
-        (id, data_type, text_field) when both variants come from one frame."""
-        docs = documents if documents is not None else review_documents(reviews_raw, reviews_cleaned)
-        self.spark = docs.sparkSession
+        self.documents = documents
         self.num_features = num_features
-        self.documents = docs
-        self.tf = self._counted().select("id", "data_type", "tf").persist(StorageLevel.MEMORY_AND_DISK)
+        self.tf = term_counts(documents, num_features).drop("text_field").persist(StorageLevel.MEMORY_AND_DISK)
         self.idf_models = fit_idf(self.tf, fit_filter=idf_fit_filter)
 
-    def _counted(self) -> DataFrame:
-        return hashing_tf(feature_tokens(self.documents), num_features=self.num_features)
-
     def vectors(self) -> DataFrame:
         """(id, data_type, features vector), from the persisted counts."""
         return apply_idf(self.tf, self.idf_models).select("id", "data_type", "features")
 
-    def feature_rows(self) -> DataFrame:
-        """The stored feature table: (id, data_type, features vector, text_field).
-
-        The text is the widest column, so it is not persisted: the documents are
-        read once more, and counted as they pass. Give stored tables or documents.
-        """
-        return apply_idf(self._counted(), self.idf_models).select("id", "data_type", "features", "text_field")
-
     def release(self) -> None:
         self.tf.unpersist()
 

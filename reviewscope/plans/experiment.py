@@ -12,14 +12,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.functions.split import DEFAULT_SEED, DEFAULT_TEST_PERCENT
 from reviewscope.functions.text import DEFAULT_BOUNDS, DEFAULT_THRESHOLD, clean_text
 from reviewscope.operators.cleaning import clean_reviews, label_reviews
 from reviewscope.operators.evaluation import METRICS, SLICE_KEYS, confusion_counts, scored_rows, sliced_metrics, with_metrics
-from reviewscope.operators.features import DEFAULT_NUM_FEATURES, VARIANTS, FeatureBuild, documents_from_columns
+from reviewscope.operators.features import (
+    DEFAULT_NUM_FEATURES,
+    VARIANTS,
+    FeatureBuild,
+    documents_from_columns,
+    feature_rows,
+    review_documents,
+    term_counts,
+)
 from reviewscope.operators.ingest import ingest_reviews
 from reviewscope.operators.models import MODEL_NAMES, ModellingSet, incomplete_pairs, model_grid
 from reviewscope.session import materialize
@@ -40,6 +48,18 @@ class ExperimentSettings:
     parallelism: int = 4
 
 
+def store_features(
+    store: TableStore,
+    documents: DataFrame,
+    num_features: int = DEFAULT_NUM_FEATURES,
+    idf_fit_filter: Column | None = None,
+) -> DataFrame:
+    """Write the documents' hashed counts once, then reviews_features from them."""
+    # apart by variant, since each is fitted and weighted on its own
+    counts = store.overwrite("term_counts", term_counts(documents, num_features), partition_by=["data_type"])
+    return store.overwrite("reviews_features", feature_rows(counts, idf_fit_filter))
+
+
 class SentimentExperiment:
     """Runs the steps of the experiment against a ``TableStore``."""
 
@@ -69,11 +89,7 @@ class SentimentExperiment:
     def featurize(self) -> DataFrame:
         raw = self.store.read_nonempty("reviews_raw")
         cleaned = self.store.read_nonempty("reviews_cleaned")
-        build = FeatureBuild(raw, cleaned, self.settings.num_features)
-        try:
-            return self.store.overwrite("reviews_features", build.feature_rows())
-        finally:
-            build.release()
+        return store_features(self.store, review_documents(raw, cleaned), self.settings.num_features)
 
     def fit_and_score(self, only_missing: bool = False) -> DataFrame:
         s = self.settings
@@ -130,7 +146,7 @@ def minimum_slice(feed: DataFrame, settings: ExperimentSettings | None = None) -
     labels = label_reviews(cleaned, s.threshold)
     both = raw.select("id", "text", clean_text(F.col("text")).alias("clean_text"))
     docs = documents_from_columns(both, {"raw": "text", "clean": "clean_text"})
-    build = FeatureBuild(None, None, s.num_features, documents=docs)
+    build = FeatureBuild(docs, s.num_features)
     modelling = ModellingSet(build.vectors(), labels, s.seed, s.test_percent)
     try:
         preds = model_grid(modelling.df, ["NB"], s.variants, s.seed)

@@ -205,7 +205,7 @@ def hashing_tf_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_build(spark: SparkSession, data_dir: str, produce) -> DataFrame:
     """Run ``produce(build)`` over a feature build, materialise it, release the build."""
-    build = features.FeatureBuild(None, None, documents=_documents(spark, data_dir))
+    build = features.FeatureBuild(_documents(spark, data_dir))
     try:
         return materialize(produce(build))
     finally:
@@ -234,12 +234,7 @@ def tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _feature_rows(spark: SparkSession, data_dir: str, job: str, idf_fit_filter=None) -> DataFrame:
     """Build reviews_features (keyed by id and data_type) from the feed as it is now, and store it."""
     store = _store(spark, data_dir, job)
-    texts = store.overwrite("review_texts", ingest.ingest_reviews(feed_of(spark, data_dir), ("id", "text")))
-    build = features.FeatureBuild(None, None, idf_fit_filter=idf_fit_filter, documents=_stacked(texts))
-    try:
-        return store.overwrite("reviews_features", build.feature_rows())
-    finally:
-        build.release()
+    return experiment.store_features(store, _documents(spark, data_dir), idf_fit_filter=idf_fit_filter)
 
 
 def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +300,7 @@ def join_features_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _single_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     r = Reviews(spark, data_dir)
-    build = features.FeatureBuild(None, None, documents=r.documents)
+    build = features.FeatureBuild(r.documents)
     modelling = models.ModellingSet(build.vectors(), r.labels)
     try:
         preds = models.model_grid(modelling.df, [name])
@@ -489,7 +484,7 @@ def hard_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- validation of the classifiers -------------------------------------------------------
 def cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten model and variant pairs on five folds of the reviews."""
-    build = features.FeatureBuild(None, None, documents=_documents(spark, data_dir))
+    build = features.FeatureBuild(_documents(spark, data_dir))
     try:
         return validation.cross_validation(build.vectors(), Reviews(spark, data_dir).labels)
     finally:

@@ -1,6 +1,5 @@
 """Metric formulas, confusion cells and the prediction checks."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from reviewscope.operators.evaluation import (

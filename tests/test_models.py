@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewscope.operators.cleaning import clean_reviews, label_reviews
-from reviewscope.operators.features import FeatureBuild, vector_indices, vector_values
+from reviewscope.operators.features import FeatureBuild, review_documents, vector_indices, vector_values
 from reviewscope.operators.models import MODEL_NAMES, ModellingSet, OneClassTrainingData, model_grid
 from reviewscope.plans.jobs import Reviews
 
@@ -20,8 +20,8 @@ def _reviews(spark, rows):
 def test_separable_set_is_learned_by_every_model(spark):
     rows = [(i, 5, "great coffee") if i % 2 == 0 else (i, 1, "terrible coffee") for i in range(200)]
     raw, cleaned, labels = _reviews(spark, rows)
-    build = FeatureBuild(raw, cleaned, num_features=32)
-    modelling = ModellingSet(build.feature_rows(), labels)
+    build = FeatureBuild(review_documents(raw, cleaned), num_features=32)
+    modelling = ModellingSet(build.vectors(), labels)
     try:
         preds = model_grid(modelling.df, MODEL_NAMES, ["raw", "clean"]).join(
             labels.select("id", "rating_label"), "id"
@@ -40,8 +40,8 @@ def test_separable_set_is_learned_by_every_model(spark):
 
 def test_one_class_training_data_is_refused(spark):
     raw, cleaned, labels = _reviews(spark, [(i, 5, "great coffee") for i in range(50)])
-    build = FeatureBuild(raw, cleaned, num_features=32)
-    modelling = ModellingSet(build.feature_rows(), labels)
+    build = FeatureBuild(review_documents(raw, cleaned), num_features=32)
+    modelling = ModellingSet(build.vectors(), labels)
     try:
         with pytest.raises(OneClassTrainingData):
             model_grid(modelling.df, ["NB"], ["raw"])
@@ -52,8 +52,8 @@ def test_one_class_training_data_is_refused(spark):
 
 def test_naive_bayes_matches_closed_form(spark, small_dir):
     r = Reviews(spark, small_dir)
-    build = FeatureBuild(r.raw, r.cleaned)
-    modelling = ModellingSet(build.feature_rows(), r.labels)
+    build = FeatureBuild(r.documents)
+    modelling = ModellingSet(build.vectors(), r.labels)
     try:
         preds = {(p["data_type"], p["id"]): p for p in model_grid(modelling.df, ["NB"]).collect()}
         rows = modelling.df.select(

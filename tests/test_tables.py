@@ -3,9 +3,6 @@
 import os
 import tempfile
 
-import pandas as pd
-from pyspark.sql import functions as F
-
 from reviewscope.operators.ingest import first_records, ingest_reviews, parse_records
 from reviewscope.operators.split import train_test_split
 from reviewscope.plans.jobs import feed_of
