@@ -91,14 +91,13 @@ def sentencepiece_model(pieces: list[bytes]) -> bytes:
 
 
 class ByteBpe:
-    """Encodes and decodes texts; built from picklable parts, one per Python worker.
+    """Encodes texts with a serialised model, one per Python worker.
 
     Words repeat, so the ids of each distinct word are worked out once and then
     looked up.
     """
 
-    def __init__(self, pieces: list[bytes], model: bytes):
-        self.pieces = pieces
+    def __init__(self, model: bytes):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.words = re.compile(WORD_PATTERN).findall
         self.pre_tokens = regex.compile(SPLIT_PATTERN).findall
@@ -133,8 +132,10 @@ class ByteBpe:
         for word, tokens in zip(words, split):
             self.known[word] = array("I", chain.from_iterable(islice(encoded, len(tokens)))).tobytes()
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+def decode_packed(ids: bytes, pieces: list[bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -155,12 +156,11 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text") -> Dat
     A null text is encoded like an empty one, to no ids. An existing column
     ``ids`` is replaced; other columns stay.
     """
-    pieces = read_ranks(rank_file)
-    parts = docs.sparkSession.sparkContext.broadcast((pieces, sentencepiece_model(pieces)))
+    model = docs.sparkSession.sparkContext.broadcast(sentencepiece_model(read_ranks(rank_file)))
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(*parts.value)
+        bpe = ByteBpe(model.value)
         for texts in _small(batches):
             yield pa.array(list(bpe.encode(text.as_py() or "" for text in texts)), pa.binary())
 
@@ -173,10 +173,8 @@ def decode_ids(docs: DataFrame, rank_file: str, ids_col: str = "ids") -> DataFra
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        piece = pieces.value.__getitem__
         for ids in _small(batches):
-            texts = [b"".join(map(piece, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in ids]
-            yield pa.array(texts, pa.binary())
+            yield pa.array([decode_packed(x.as_py() or b"", pieces.value) for x in ids], pa.binary())
 
     return docs.withColumn("decoded", decode(F.col(ids_col)))
 

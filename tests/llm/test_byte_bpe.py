@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from reviewscope.llm.byte_bpe import decode_ids, encode_texts, read_ranks, tokenizer_file, ByteBpe, sentencepiece_model
+from reviewscope.llm.byte_bpe import ByteBpe, decode_ids, decode_packed, encode_texts, read_ranks, sentencepiece_model, tokenizer_file
 
 if "TOKENIZER_DIR" not in os.environ:
     pytest.skip("TOKENIZER_DIR is not set", allow_module_level=True)
@@ -25,7 +25,7 @@ def reference():
 
 def test_every_piece_encodes_to_its_rank():
     pieces = read_ranks(tokenizer_file())
-    bpe = ByteBpe(pieces, sentencepiece_model(pieces))
+    bpe = ByteBpe(sentencepiece_model(pieces))
     mapped = ["".join(map(bpe.characters.get, piece)) for piece in pieces]
     assert bpe.processor.encode(mapped) == [[rank] for rank in range(len(pieces))]
 
@@ -45,8 +45,8 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, reference):
 def test_forgetting_pre_tokens_changes_nothing(monkeypatch, reference):
     monkeypatch.setattr("reviewscope.llm.byte_bpe.REMEMBERED_CHARS", 5)
     pieces = read_ranks(tokenizer_file())
-    bpe = ByteBpe(pieces, sentencepiece_model(pieces))
+    bpe = ByteBpe(sentencepiece_model(pieces))
     monkeypatch.setattr("reviewscope.llm.byte_bpe.GROUP_CHARS", 20)
     for text, ids in zip(TEXTS * 2, bpe.encode(TEXTS * 2), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == reference.encode_ordinary(text)
-        assert bpe.decode(ids) == text.encode()
+        assert decode_packed(ids, pieces) == text.encode()
