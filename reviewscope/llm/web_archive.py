@@ -15,6 +15,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -126,8 +127,8 @@ def _record(data: bytes, at: int) -> tuple[dict, int] | str:
     }, end + 4
 
 
-def _member(data: bytes, at: int) -> tuple[dict, int] | str:
-    """The record in the compressed member at ``at`` and the offset after the member, or why there is none."""
+def _member(data: bytes, at: int) -> tuple[Iterator[dict], int] | str:
+    """The records and gaps in the compressed member at ``at`` and the offset after it, or why it has no record."""
     inflate, out, end = zlib.decompressobj(31), [], at
     try:
         while not inflate.eof:
@@ -137,20 +138,23 @@ def _member(data: bytes, at: int) -> tuple[dict, int] | str:
             end = min(end + _CHUNK, len(data))
     except zlib.error:
         return "compressed member is damaged"
-    plain = b"".join(out)
-    found = _record(plain, 0)
-    if isinstance(found, str):
-        return found
-    if found[1] != len(plain):
-        return "compressed member holds more than a record"
-    return found[0], end - len(inflate.unused_data)
+    rows, first = salvage(b"".join(out)), []
+    for row in rows:
+        first.append(row)
+        if row["kind"] == "record":
+            return chain(first, rows), end - len(inflate.unused_data)
+    return first[0]["reason"] if first else "no record header"
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """Every intact record of an archive's bytes, and every gap between them, in order."""
+    """Every intact record of an archive's bytes, and every gap between them, in order.
+
+    What lies in a compressed member has the offset and length of the member.
+    """
     at, gap, reason = 0, None, None
     while at < len(data):
-        found = _member(data, at) if data[at : at + 3] == b"\x1f\x8b\x08" else _record(data, at)
+        compressed = data[at : at + 3] == b"\x1f\x8b\x08"
+        found = _member(data, at) if compressed else _record(data, at)
         if isinstance(found, str):
             if gap is None:
                 gap, reason = at, found
@@ -160,8 +164,9 @@ def salvage(data: bytes) -> Iterator[dict]:
         if gap is not None:
             yield {"kind": "gap", "offset": gap, "length": at - gap, "reason": reason}
             gap = None
-        record, end = found
-        yield {"kind": "record", "offset": at, "length": end - at, **record}
+        rows, end = found
+        for row in rows if compressed else [{"kind": "record", **rows}]:
+            yield {**row, "offset": at, "length": end - at}
         at = end
     if gap is not None:
         yield {"kind": "gap", "offset": gap, "length": at - gap, "reason": reason}
@@ -170,8 +175,9 @@ def salvage(data: bytes) -> Iterator[dict]:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Records (``kind`` is ``record``) and quarantined byte ranges (``gap``) of the archives at ``path``.
 
-    Plain and member-wise compressed archives are read. Offsets and lengths
-    are in bytes of the file. A revisit has no payload; its size and digest are
+    Plain and compressed archives are read, whether a compressed member holds
+    one record or many. Offsets and lengths are in bytes of the file; all that
+    lies in a compressed member has those of the member. A revisit has no payload; its size and digest are
     those of the payload that it stands for.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
@@ -185,7 +191,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 rows, held = [], 0
                 for row in salvage(content.as_py()):
                     rows.append({"archive": archive.as_py(), **row})
-                    held += row["length"]
+                    held += len(row.get("payload") or b"")
                     if held > 8 << 20:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, held = [], 0

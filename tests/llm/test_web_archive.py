@@ -35,6 +35,17 @@ def test_intact_archives():
     assert list(salvage(b"")) == []
 
 
+def test_many_records_in_one_compressed_member():
+    records = [made_record(i) for i in range(5)]
+    whole = gzip.compress(b"".join(records))
+    rows = list(salvage(whole + gzip.compress(made_record(5))))
+    assert ids(rows) == list("012345") and len(rows) == 6
+    assert {(r["offset"], r["length"]) for r in rows[:5]} == {(0, len(whole))} and rows[5]["offset"] == len(whole)
+    # one record deliberately corrupted before it was compressed
+    rows = list(salvage(gzip.compress(b"".join([*records[:2], records[2].replace(b"made up", b"changed"), *records[3:]]))))
+    assert [r["kind"] for r in rows] == ["record", "record", "gap", "record", "record"] and ids(rows) == list("0134")
+
+
 def test_damage_is_skipped_and_logged():
     # deliberately corrupted archives
     for pack in (bytes, gzip.compress):
