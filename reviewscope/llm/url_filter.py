@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASHED_TRIGRAMS = 1 << 16
-#: Rules become part of the query, so their number has a bound.
+#: Up to so many rules become part of the query; longer lists are joined.
 MOST_RULES = 1000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -45,20 +45,49 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 2), F.lit(""))
 
 
+def _by_length(rules: Sequence[UrlRule]) -> list[UrlRule]:
+    return sorted(rules, key=lambda r: (-len(r.name), r.name))
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule], field: str) -> Column:
     """The ``name`` or ``verdict`` of the longest rule that fits, null if none does."""
-    if len(rules) > MOST_RULES:
-        raise ValueError(f"{len(rules)} rules; at most {MOST_RULES} fit into a query")
     fitting = [
         F.when(
             ((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path),
             F.lit(getattr(rule, field)),
         )
-        for rule in sorted(rules, key=lambda r: (-len(r.name), r.name))
+        for rule in _by_length(rules)
     ]
     return F.coalesce(*fitting, F.lit(None).cast("string"))
 
 
+def with_rules(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    """Add ``rule`` and ``rule_verdict`` of the longest rule that fits the columns ``host`` and ``path``, null if none does."""
+    if len(rules) <= MOST_RULES:
+        host, path = F.col("host"), F.col("path")
+        return urls.select(
+            "*",
+            matching_rule(host, path, rules, "name").alias("rule"),
+            matching_rule(host, path, rules, "verdict").alias("rule_verdict"),
+        )
+    listed = urls.sparkSession.createDataFrame(
+        [(place, r.host, r.path, r.name, r.verdict) for place, r in enumerate(_by_length(rules))],
+        "place bigint, domain string, start string, rule string, rule_verdict string",
+    )
+    labels = F.split("host", r"\.")
+    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    best = (
+        urls.select("host", "path").distinct()
+        .select("host", "path", F.explode(domains).alias("domain"))
+        .join(listed, "domain")
+        .where(F.col("path").startswith(F.col("start")))
+        .groupBy("host", "path")
+        .agg(F.min(F.struct("place", "rule", "rule_verdict")).alias("best"))
+        .select("host", "path", "best.rule", "best.rule_verdict")
+    )
+    return urls.join(best, ["host", "path"], "left")
+
+
 def _trigrams(part: Column, mark: str) -> Column:
     """All overlapping trigrams of ``part`` between two end marks, each told apart by ``mark``."""
     grams = F.regexp_extract_all(F.concat(F.lit("^"), part, F.lit("$")), F.lit("(?s)(?=(.{3}))"), F.lit(1))
@@ -96,16 +125,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], classifier: LogisticR
     parts = pages.select(
         "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
     )
-    scored = classifier.transform(url_features(parts))
+    scored = with_rules(classifier.transform(url_features(parts)), rules)
     score = vector_to_array("probability")[1]
     return scored.select(
         "page_id",
         "host",
         "path",
-        matching_rule(F.col("host"), F.col("path"), rules, "name").alias("rule"),
-        F.coalesce(
-            matching_rule(F.col("host"), F.col("path"), rules, "verdict"),
-            F.when(score >= 0.5, "block").otherwise("allow"),
-        ).alias("verdict"),
+        "rule",
+        F.coalesce("rule_verdict", F.when(score >= 0.5, "block").otherwise("allow")).alias("verdict"),
         score.alias("block_score"),
     )

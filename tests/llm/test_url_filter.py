@@ -53,7 +53,10 @@ def test_classifier_generalises_to_new_hosts(spark, classifier):
     assert all(r["page_id"] == r["verdict"] for r in judge_urls(pages, RULES, classifier).collect())
 
 
-def test_rule_bound(spark, classifier):
-    pages = spark.createDataFrame([], "page_id int, url string")
-    with pytest.raises(ValueError):
-        judge_urls(pages, RULES * 300, classifier)
+def test_long_rule_lists_judge_alike(spark, classifier):
+    hosts = ["shop.com", "old.shop.com", "a.old.shop.com", "workshop.com", "a.net", "net", "x.org", "com.", ""]
+    urls = [f"http://{host}{path}" for host in hosts for path in ("", "/", "/sale/1", "/xy")] + [None, "http://net/x"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    others = [UrlRule("block", f"made-up-{i}.example", "/") for i in range(1000)]
+    short, long = (sorted(judge_urls(pages, rules, classifier).collect()) for rules in (RULES, [*others, *RULES]))
+    assert len(long) == len(urls) and long == short
