@@ -17,15 +17,27 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *replaced: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return a scan of it.
 
     Later steps read the table instead of repeating the work behind it, also
-    after an executor is lost.
+    after an executor is lost. Tables that this function returned before and that
+    nothing reads any more can be passed as ``replaced``; they are then deleted.
     """
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    result = df.sparkSession.read.schema(df.schema).parquet(path)
+    result.stored_at = path
+    for old in replaced:
+        delete(old)
+    return result
+
+
+def delete(table: DataFrame) -> None:
+    """Delete a table that ``stored`` returned; other tables raise an error."""
+    context = table.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(table.stored_at)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
