@@ -195,7 +195,7 @@ def cluster_vectors(
     totals = {row["cluster"]: row["cluster_inertia"] for row in inertia.collect()}  # a row per cluster
     rows = [(at, total, digests[at]) for at, total in totals.items()]
     per_cluster = last.sparkSession.createDataFrame(rows, "cluster int, cluster_inertia decimal(38,0), centroid_sha256 string")
-    whole = F.lit(None if None in totals.values() else sum(totals.values())).cast("decimal(38,0)")
+    whole = F.lit(None if None in totals.values() else str(sum(map(int, totals.values())))).cast("decimal(38,0)")
     return last.join(F.broadcast(per_cluster), "cluster").select(key, "cluster", "distance", "cluster_inertia", whole.alias("inertia"), "centroid_sha256")
 
 
