@@ -1,6 +1,6 @@
 """Column-level building blocks. All are built-in Spark SQL expressions."""
 
-from reviewscope.functions.parsing import is_plain_integer, lenient_int, trim_blanks
+from reviewscope.functions.parsing import is_plain_integer, lenient_int, trim_blanks, utc_date, written_seconds
 from reviewscope.functions.text import (
     clean_text,
     collapse_whitespace,
@@ -30,6 +30,8 @@ __all__ = [
     "is_plain_integer",
     "lenient_int",
     "trim_blanks",
+    "utc_date",
+    "written_seconds",
     "clean_text",
     "collapse_whitespace",
     "length_bucket",

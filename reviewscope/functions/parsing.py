@@ -36,3 +36,14 @@ def lenient_int(c: Column, type_name: str = "int") -> Column:
     t = trim_blanks(c)
     parsed = F.when(t.rlike(PLAIN_INTEGER), t.try_cast(type_name))
     return F.coalesce(parsed, F.lit(0).cast(type_name))
+
+
+def written_seconds(review_time: Column, landed_at: Column) -> Column:
+    """When a review was written, in Unix seconds; null if that is missing, not positive or after its delivery."""
+    written = lenient_int(review_time, "bigint")
+    return F.when((written > 0) & (written <= F.unix_seconds(landed_at)), written)
+
+
+def utc_date(seconds: Column) -> Column:
+    """The UTC day of a Unix time, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86_400).cast("int"))

@@ -59,28 +59,33 @@ def label_reviews(
     )
 
 
-def review_truth(
+def review_measures(
     feed: DataFrame, threshold: int = DEFAULT_THRESHOLD, bounds: tuple[int, int] = DEFAULT_BOUNDS
 ) -> DataFrame:
-    """(id, rating_label, length_bucket) of every review, straight from its delivered records.
+    """Label, raw and cleaned text length and length bucket of every review, straight from its delivered records.
 
-    Labels and buckets are worked out record by record, before repeated ids
-    collapse, so the text is never shuffled.
+    They are worked out record by record, before repeated ids collapse, so the
+    text is never shuffled.
     """
-    records = parse_records(feed)
+    length = F.col("clean_text_length")
+    records = parse_records(feed).withColumn("clean_text_length", text_length(clean_text(F.col("text"))))
     small = records.select(
         "id",
         *FEED_ORDER,
         rating_label(F.col("score"), threshold).alias("rating_label"),
-        length_bucket(text_length(clean_text(F.col("text"))), bounds).alias("length_bucket"),
+        "text_length",
+        "clean_text_length",
+        length_bucket(length, bounds).alias("length_bucket"),
     )
-    return latest_per_key(small, ["id"], FEED_ORDER, ["id", "rating_label", "length_bucket"])
+    columns = ["id", "rating_label", "text_length", "clean_text_length", "length_bucket"]
+    return latest_per_key(small, ["id"], FEED_ORDER, columns)
 
 
-def text_lengths(reviews_raw: DataFrame, reviews_cleaned: DataFrame) -> DataFrame:
-    """Raw and cleaned text length per review."""
-    raw = reviews_raw.select("id", F.coalesce("text_length", text_length(F.coalesce("text", F.lit("")))).alias("text_length"))
-    return raw.join(reviews_cleaned.select("id", "clean_text_length"), "id")
+def review_truth(
+    feed: DataFrame, threshold: int = DEFAULT_THRESHOLD, bounds: tuple[int, int] = DEFAULT_BOUNDS
+) -> DataFrame:
+    """(id, rating_label, length_bucket) of every review."""
+    return review_measures(feed, threshold, bounds).select("id", "rating_label", "length_bucket")
 
 
 def stripped_tags(reviews_raw: DataFrame) -> DataFrame:
@@ -95,19 +100,18 @@ def stripped_symbols(reviews_raw: DataFrame) -> DataFrame:
     )
 
 
-def length_bucket_counts(reviews_cleaned: DataFrame) -> DataFrame:
+def length_bucket_counts(measures: DataFrame) -> DataFrame:
     """Reviews and cleaned-length range per length bucket."""
-    return reviews_cleaned.groupBy("length_bucket").agg(
+    return measures.groupBy("length_bucket").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.min("clean_text_length").alias("min_length"),
         F.max("clean_text_length").alias("max_length"),
     )
 
 
-def bucket_label_profile(reviews_cleaned: DataFrame, reviews_labels: DataFrame) -> DataFrame:
+def bucket_label_profile(measures: DataFrame) -> DataFrame:
     """Class balance and cleaned-length range per length bucket."""
-    joined = reviews_cleaned.join(reviews_labels.select("id", "rating_label"), "id")
-    return joined.groupBy("length_bucket").agg(
+    return measures.groupBy("length_bucket").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.sum("rating_label").cast("bigint").alias("n_positive"),
         (F.sum("rating_label") / F.count(F.lit(1))).cast("double").alias("positive_share"),
@@ -116,20 +120,15 @@ def bucket_label_profile(reviews_cleaned: DataFrame, reviews_labels: DataFrame)
     )
 
 
-def approx_length_quantiles(
-    reviews_raw: DataFrame, reviews_cleaned: DataFrame, accuracy: int = 1000
-) -> DataFrame:
+def approx_length_quantiles(measures: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Median and 90th percentile of raw and cleaned length per bucket.
 
     ``percentile_approx`` keeps a bounded sketch per group (rank error at most
     n / accuracy), so a bucket holding most reviews costs no more memory than
     a small one.
     """
-    joined = reviews_cleaned.select("id", "length_bucket", "clean_text_length").join(
-        reviews_raw.select("id", "text_length"), "id"
-    )
     qs = F.array(F.lit(0.5), F.lit(0.9))
-    agg = joined.groupBy("length_bucket").agg(
+    agg = measures.groupBy("length_bucket").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.percentile_approx("clean_text_length", qs, accuracy).alias("clean_q"),
         F.percentile_approx("text_length", qs, accuracy).alias("raw_q"),

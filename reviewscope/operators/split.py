@@ -16,17 +16,11 @@ def train_test_split(
 
 
 def split_profile(
-    reviews_cleaned: DataFrame,
-    reviews_labels: DataFrame,
-    seed: int = DEFAULT_SEED,
-    test_percent: int = DEFAULT_TEST_PERCENT,
+    truth: DataFrame, seed: int = DEFAULT_SEED, test_percent: int = DEFAULT_TEST_PERCENT
 ) -> DataFrame:
     """Reviews and positives per split and length bucket."""
-    joined = reviews_cleaned.select("id", "length_bucket").join(
-        reviews_labels.select("id", "rating_label"), "id"
-    )
     return (
-        joined.withColumn("split", split_of(F.col("id"), seed, test_percent))
+        truth.withColumn("split", split_of(F.col("id"), seed, test_percent))
         .groupBy("split", "length_bucket")
         .agg(
             F.count(F.lit(1)).alias("n_reviews"),

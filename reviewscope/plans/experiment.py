@@ -17,8 +17,16 @@ from pyspark.sql import functions as F
 
 from reviewscope.functions.split import DEFAULT_SEED, DEFAULT_TEST_PERCENT
 from reviewscope.functions.text import DEFAULT_BOUNDS, DEFAULT_THRESHOLD, clean_text
-from reviewscope.operators.cleaning import clean_reviews, label_reviews
-from reviewscope.operators.evaluation import METRICS, SLICE_KEYS, confusion_counts, scored_rows, sliced_metrics, with_metrics
+from reviewscope.operators.cleaning import clean_reviews, label_reviews, review_truth
+from reviewscope.operators.evaluation import (
+    METRICS,
+    SLICE_KEYS,
+    confusion_counts,
+    scored_rows,
+    sliced_metrics,
+    with_metrics,
+    with_truth,
+)
 from reviewscope.operators.features import (
     DEFAULT_NUM_FEATURES,
     VARIANTS,
@@ -141,16 +149,14 @@ def minimum_slice(feed: DataFrame, settings: ExperimentSettings | None = None) -
     no stage table is written.
     """
     s = settings or ExperimentSettings()
-    raw = ingest_reviews(feed)
-    cleaned = clean_reviews(raw, s.bounds)
-    labels = label_reviews(cleaned, s.threshold)
-    both = raw.select("id", "text", clean_text(F.col("text")).alias("clean_text"))
+    truth = review_truth(feed, s.threshold, s.bounds)
+    both = ingest_reviews(feed, ("id", "text")).select("id", "text", clean_text(F.col("text")).alias("clean_text"))
     docs = documents_from_columns(both, {"raw": "text", "clean": "clean_text"})
     build = FeatureBuild(docs, s.num_features)
-    modelling = ModellingSet(build.vectors(), labels, s.seed, s.test_percent)
+    modelling = ModellingSet(build.vectors(), truth, s.seed, s.test_percent)
     try:
         preds = model_grid(modelling.df, ["NB"], s.variants, s.seed)
-        counts = confusion_counts(scored_rows(preds, labels, cleaned))
+        counts = confusion_counts(with_truth(preds, truth, s.variants))
         result = with_metrics(counts).select(*SLICE_KEYS, "tp", "tn", "fp", "fn", *METRICS)
         return materialize(result)
     finally:

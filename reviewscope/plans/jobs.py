@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reviewscope.operators import cleaning, comparison, evaluation, features, ingest, models, scoring, split, validation
 from reviewscope.plans import experiment
+from reviewscope.functions.parsing import utc_date
 from reviewscope.functions.split import split_of
 from reviewscope.functions.text import clean_text
 from reviewscope.session import materialize
@@ -52,6 +53,7 @@ class Reviews:
         self.raw = ingest.ingest_reviews(self.feed)
         self.cleaned = cleaning.clean_reviews(self.raw)
         self.labels = cleaning.label_reviews(ingest.ingest_reviews(self.feed, ("id", "score")))
+        self.measures = cleaning.review_measures(self.feed)
         self.truth = cleaning.review_truth(self.feed)
         self.documents = _stacked(ingest.ingest_reviews(self.feed, ("id", "text")))
 
@@ -129,8 +131,7 @@ def label_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and cleaned text length of every review, in characters."""
-    r = Reviews(spark, data_dir)
-    return cleaning.text_lengths(r.raw, r.cleaned)
+    return Reviews(spark, data_dir).measures.select("id", "text_length", "clean_text_length")
 
 
 def strip_html_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +146,7 @@ def strip_symbols_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_bucket_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per cleaned-length bucket (bounds 50 and 200 characters)."""
-    return cleaning.length_bucket_counts(Reviews(spark, data_dir).cleaned)
+    return cleaning.length_bucket_counts(Reviews(spark, data_dir).measures)
 
 
 def rating_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,14 +156,12 @@ def rating_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_label_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews, positives and cleaned-length range per length bucket."""
-    r = Reviews(spark, data_dir)
-    return cleaning.bucket_label_profile(r.cleaned, r.labels)
+    return cleaning.bucket_label_profile(Reviews(spark, data_dir).measures)
 
 
 def approx_length_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of raw and cleaned length per bucket."""
-    r = Reviews(spark, data_dir)
-    return cleaning.approx_length_quantiles(r.raw, r.cleaned)
+    return cleaning.approx_length_quantiles(Reviews(spark, data_dir).measures)
 
 
 # -- features --------------------------------------------------------------------------
@@ -282,8 +281,7 @@ def train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews and positives in the training and test sets per length bucket."""
-    r = Reviews(spark, data_dir)
-    return split.split_profile(r.cleaned, r.labels)
+    return split.split_profile(Reviews(spark, data_dir).truth)
 
 
 def join_features_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -495,7 +493,7 @@ def rolling_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes on each month, fitted on all months before it."""
     r = Reviews(spark, data_dir)
     landed = latest_per_key(ingest.parse_records(r.feed), ["id"], FEED_ORDER, ["id", "landed_at"])
-    months = landed.select("id", F.trunc("landed_at", "month").alias("month"))
+    months = landed.select("id", F.trunc(utc_date(F.unix_seconds("landed_at")), "month").alias("month"))
     return validation.rolling_backtest(r.documents, r.labels, months)
 
 

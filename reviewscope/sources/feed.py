@@ -7,11 +7,7 @@ Parquet feed table keeps that shape; CSV files are read into the same shape.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,51 +53,51 @@ def read_review_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
-def read_review_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_review_csv(spark: SparkSession, path: str, multi_line: bool = True, most_columns: int = 100) -> DataFrame:
     """Read delivered CSV files into the feed shape.
 
     Fields are picked by header name, file by file, and kept as text; other
-    columns are ignored and missing ones are null. Files with equal headers are
-    read together, so the plan grows with the number of different headers, not
-    of files. Quoted fields may hold commas, doubled
-    quotes and newlines (``multi_line``; each file is then read by one task, so
-    callers with single-line files can turn it off). ``line_no`` is the
-    record's ordinal within its file plus one, which preserves record order;
+    columns are ignored and missing ones are null. Headers are found by the job
+    that reads the records, so neither the plan nor the driver's work grows with
+    the number of files. A file may have up to ``most_columns`` columns. Quoted
+    fields may hold commas, doubled quotes and newlines (``multi_line``; each file
+    is then read by one task, so callers with single-line files can turn it off).
+    ``line_no`` is the record's ordinal within its file, the header being 1;
     ``landed_at`` is the file's modification time.
     """
-    options = {"header": True, "multiLine": multi_line, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-
-    def columns_of(file: str) -> tuple[str, ...]:
-        return tuple(spark.read.options(**options).csv(file).columns)
-
-    files = [unquote(file) for file in spark.read.options(**options).csv(path).inputFiles()]
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        for file, header in zip(files, pool.map(columns_of, files)):
-            by_header.setdefault(header, []).append(file)
-
-    def records(header: tuple[str, ...], group: list[str]) -> DataFrame:
-        schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
-        cols = [
-            (F.col(f"`{name}`") if name in header else F.lit(None).cast("string")).alias(feed)
-            for name, feed in CSV_HEADER_TO_FEED.items()
-        ]
-        return spark.read.options(**options).schema(schema).csv(group).select(
-            *cols,
+    options = {"multiLine": multi_line, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+    cells = [f"_c{at}" for at in range(most_columns)]
+    records = (
+        spark.read.options(**options)
+        .schema(", ".join(f"{cell} string" for cell in cells))
+        .csv(path)
+        .select(
+            F.array(*cells).alias("cells"),
+            F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.monotonically_increasing_id().alias("_ordinal"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("ordinal"),
         )
-
-    if not by_header:
-        return spark.createDataFrame([], FEED_SCHEMA)
-    with_meta = reduce(DataFrame.unionByName, [records(*group) for group in by_header.items()])
-    # Every file is one split when multi_line is on, so the ordinal grows with
-    # the record position inside the file; rebase it per file to start at 2
-    # (line 1 is the header).
-    first = with_meta.groupBy("file_name").agg(F.min("_ordinal").alias("_first"))
+    )
+    # A block is the part of a file that one task reads in order; a file has few of them.
+    in_order = Window.partitionBy("file_path").orderBy("block")
+    blocks = (
+        records.groupBy("file_path", "block")
+        .agg(F.min("ordinal").alias("first"), F.count(F.lit(1)).alias("n"), F.min_by("cells", "ordinal").alias("header"))
+        .select(
+            "file_path",
+            "block",
+            F.first("header").over(in_order).alias("header"),
+            (F.sum("n").over(in_order) - F.col("n") - F.col("first") + 1).alias("shift"),
+        )
+    )
+    picked = [
+        F.get("cells", F.array_position("header", name).cast("int") - 1).alias(feed) for name, feed in CSV_HEADER_TO_FEED.items()
+    ]
     return (
-        with_meta.join(first, "file_name")
-        .withColumn("line_no", (F.col("_ordinal") - F.col("_first") + 2).cast("bigint"))
-        .select(*[f.name for f in FEED_SCHEMA.fields])
+        records.join(blocks, ["file_path", "block"])
+        .withColumn("line_no", F.col("ordinal") + F.col("shift"))
+        .where("line_no > 1")
+        .select(*picked, "file_name", "line_no", "landed_at")
     )
