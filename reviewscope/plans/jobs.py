@@ -15,7 +15,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewscope.operators import cleaning, comparison, evaluation, features, ingest, models, scoring, split, validation
+from reviewscope.operators import (
+    cleaning,
+    comparison,
+    evaluation,
+    features,
+    ingest,
+    models,
+    phrases,
+    scoring,
+    split,
+    trends,
+    trust,
+    validation,
+)
 from reviewscope.plans import experiment
 from reviewscope.functions.parsing import utc_date
 from reviewscope.functions.split import split_of
@@ -410,6 +423,11 @@ def sliced_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.overwrite("model_metrics", evaluation.sliced_metrics(_scored(spark, data_dir)))
 
 
+def metric_confidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each slice's F1 with the range in which chance alone could have put it."""
+    return trust.metric_confidence(evaluation.confusion_counts(_scored(spark, data_dir)))
+
+
 def overall_model_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and class-1 metrics per model and variant over all lengths."""
     return evaluation.overall_model_metrics(_scored(spark, data_dir))
@@ -479,6 +497,28 @@ def hard_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.hard_reviews(_labelled(spark, data_dir), reviews)
 
 
+# -- reviews over time, reviewers and phrases ------------------------------------------
+def review_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusually dense runs of reviews of one product or by one reviewer."""
+    return trends.review_bursts(trends.review_facts(feed_of(spark, data_dir)))
+
+
+def sentiment_change_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each product's star ratings shifted most."""
+    return trends.sentiment_change_points(trends.review_facts(feed_of(spark, data_dir)))
+
+
+def reviewer_trust_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each reviewer's stars agree with those of other trusted reviewers."""
+    return trust.reviewer_trust(trends.review_facts(feed_of(spark, data_dir)))
+
+
+def frequent_phrases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word sequences that recur in negative reviews."""
+    r = Reviews(spark, data_dir)
+    return phrases.frequent_phrases(r.cleaned, r.labels)
+
+
 # -- validation of the classifiers -------------------------------------------------------
 def cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten model and variant pairs on five folds of the reviews."""

@@ -128,7 +128,8 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _versions(self, name: str) -> list[int]:
+    def versions(self, name: str) -> list[int]:
+        """The numbers of a table's complete versions, oldest first."""
         fs, p = self._fs_path(self.table_path(name))
         if not fs.exists(p):
             return []
@@ -156,14 +157,15 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return bool(self._versions(name))
-
-    def read(self, name: str) -> DataFrame:
-        """Scan the newest complete version of a table, unchanged."""
-        versions = self._versions(name)
-        if not versions:
-            raise TableMissing(f"table {name!r} has not been written under {self.root}")
-        path = f"{self.table_path(name)}/{self.VERSION_PREFIX}{versions[-1]:06d}"
+        return bool(self.versions(name))
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """Scan a complete version of a table, unchanged; the newest one by default."""
+        versions = self.versions(name)
+        if not versions or version not in (None, *versions):
+            wanted = f"version {version} of table {name!r}" if versions else f"table {name!r}"
+            raise TableMissing(f"{wanted} has not been written under {self.root}")
+        path = f"{self.table_path(name)}/{self.VERSION_PREFIX}{version or versions[-1]:06d}"
         return self.spark.read.parquet(path)
 
     def read_nonempty(self, name: str) -> DataFrame:
@@ -244,9 +246,13 @@ class TableStore:
 
 
 def latest_per_key(
-    df: DataFrame, key: Sequence[str], order_by: Sequence[str], columns: Sequence[str] | None = None
+    df: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[str],
+    columns: Sequence[str] | None = None,
+    earliest: bool = False,
 ) -> DataFrame:
-    """One row per key: the row whose ``order_by`` columns are greatest.
+    """One row per key: the row whose ``order_by`` columns are greatest, or least with ``earliest``.
 
     A single grouped aggregation with partial (map-side) reduction, so a hot key
     is reduced inside each task before the shuffle. ``columns`` names the result's
@@ -259,7 +265,8 @@ def latest_per_key(
     if not others:
         return df.select(*columns).distinct()
     order = F.struct(*[F.col(c) for c in order_by])
-    picked = df.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in others]), order).alias("_row"))
+    pick = F.min_by if earliest else F.max_by
+    picked = df.groupBy(*key).agg(pick(F.struct(*[F.col(c) for c in others]), order).alias("_row"))
     return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*columns)
 
 
