@@ -10,7 +10,7 @@ Rules without mandatory trigrams search every text.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from re import _constants as sre  # the syntax tree of the standard library's own parser
 from re import _parser as parser
@@ -22,7 +22,8 @@ from reviewscope.llm.tables import table
 
 #: Alternatives of a pattern that are followed apart; a pattern with more scans fully.
 MOST_ALTERNATIVES = 64
-
+#: Matches that are handled in one go.
+BLOCK_ITEMS = 256
 
 _FOUND = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
@@ -118,6 +119,25 @@ def rule_candidates(postings: DataFrame, queries: dict[str, list[frozenset[str]]
     )
 
 
+def blocks_of(items: Column) -> Column:
+    """``items`` as short arrays, one after the other."""
+    last = F.greatest(F.floor((F.size(items) - 1) / BLOCK_ITEMS), F.lit(0))
+    return F.transform(F.sequence(F.lit(0).cast("bigint"), last), lambda n: F.slice(items, n * BLOCK_ITEMS + 1, BLOCK_ITEMS))
+
+
+def collected(items: Column, add: Callable[[Column, Column], Column], kind: str) -> Column:
+    """The array ``out`` of the state after ``add`` took one item after the other; ``at`` starts at 0.
+
+    Appending to an array copies it. So each block of items starts an array of
+    its own, and the time grows with the number of items, not with its square.
+    """
+    empty = F.array().cast(kind).alias("out")
+    go_on = lambda done: F.struct(F.element_at(done, -1)["at"].alias("at"), empty)
+    first = F.array(F.struct(F.lit(0).alias("at"), empty))
+    states = F.aggregate(blocks_of(items), first, lambda done, block: F.concat(done, F.array(F.aggregate(block, go_on(done), add))))
+    return F.flatten(F.transform(states, lambda state: state["out"]))
+
+
 def matches(text: Column, rule: SecretRule, rank: int) -> Column:
     """A rule's matches from left to right as structs of ``start``, ``rank``, ``kind`` and ``end``, in code points."""
     pattern = F.lit(rule.pattern)
@@ -130,25 +150,23 @@ def matches(text: Column, rule: SecretRule, rank: int) -> Column:
         begin = state["at"] + part["before"]
         end = begin + part["whole"]
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        spans = F.when(part["judged"] >= rule.least_chars, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        spans = F.when(part["judged"] >= rule.least_chars, F.concat(state["out"], F.array(span))).otherwise(state["out"])
+        return F.struct(end.alias("at"), spans.alias("out"))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("spans"))
-    found = F.filter(parts, lambda part: part["whole"].isNotNull())  # not what follows the last match
-    return F.aggregate(found, none, add, lambda state: state["spans"])
+    return collected(F.filter(parts, lambda part: part["whole"].isNotNull()), add, _FOUND)  # not what follows the last match
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """Add ``secrets``: spans (``kind``, ``start``, ``end``) in code points, by start and then by the order of the rules.
+def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, into: str = "secrets") -> DataFrame:
+    """Add ``secrets``, or a column named ``into``: spans (``kind``, ``start``, ``end``) in code points, by start and then by the order of the rules.
 
     Matches of one rule do not overlap, those of different rules may. A null or
     empty text has none. ``docs`` needs ``doc_id`` and ``text``; rows that share
     an id, or have none, are searched each on its own. An existing column
-    ``secrets`` is replaced.
+    of that name is replaced.
     """
     queries = {rule.kind: mandatory_trigrams(rule.pattern) for rule in rules}
     indexed = {kind: sets for kind, sets in queries.items() if sets}
-    docs = docs.drop("secrets")
+    docs = docs.drop(into)
     if indexed:
         postings = trigram_index(docs, sorted({t for sets in indexed.values() for trigrams in sets for t in trigrams}))
         candidates = rule_candidates(postings, indexed).toDF("_candidate", "_kinds")
@@ -167,27 +185,35 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
         F.transform(
             F.sort_array(F.concat(*found)),
             lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")),
-        ).alias("secrets"),
+        ).alias(into),
     )
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]", rules: Sequence[SecretRule] = RULES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``, overlapping ones by a single mark."""
+    spans = F.col("_spans")
 
     def add(state: Column, span: Column) -> Column:
-        before = F.substring("text", state["at"] + 1, span["start"] - state["at"])
-        parts = F.when(span["start"] < state["at"], state["parts"]).otherwise(
-            F.concat(state["parts"], F.array(before, F.lit(mark)))
-        )
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
-
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda state: F.substring("text", state["at"] + 1, F.length("text"))
-    redacted = F.aggregate(
-        "secrets", none, add, lambda state: F.array_join(F.concat(state["parts"], F.array(rest(state))), "")
+        between = F.struct(state["at"].alias("start"), span["start"].alias("end"))
+        kept = F.when(span["start"] < state["at"], state["out"]).otherwise(F.concat(state["out"], F.array(between)))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), kept.alias("out"))
+
+    rest = F.struct(F.array_max(F.transform(spans, lambda span: span["end"])).alias("start"), F.length("text").alias("end"))
+    kept = F.concat(collected(spans, add, "array<struct<start:int,end:int>>"), F.array(rest))
+    # A character's place is found by counting from the front, so each block is first cut out of the text.
+    cut = lambda text, start, end: F.substring(text, start + 1, end - start)
+    blocks = F.transform(
+        blocks_of(kept),
+        lambda block: F.struct(block.alias("own"), cut(F.col("text"), block[0]["start"], F.element_at(block, -1)["end"]).alias("text")),
+    )
+    pieces = F.transform(
+        blocks,
+        lambda block: F.transform(
+            block["own"], lambda piece: cut(block["text"], piece["start"] - block["own"][0]["start"], piece["end"] - block["own"][0]["start"])
+        ),
     )
-    text = F.when(F.size("secrets") > 0, redacted).otherwise(F.col("text"))
-    return find_secrets(docs, rules).withColumn("text", text).select(*docs.columns)
+    text = F.when(F.size(spans) > 0, F.array_join(F.flatten(pieces), mark)).otherwise(F.col("text"))
+    return find_secrets(docs, rules, into="_spans").withColumn("text", text).select(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from reviewscope.llm.secrets import RULES, SecretRule, document_secrets, find_secrets, mandatory_trigrams, redact_secrets
 
@@ -67,6 +68,17 @@ def test_redaction(spark):
     assert redact_secrets(docs, rules=[SecretRule("short", "a.")]).where("text = '[secret]token'").count() == 0
 
 
+def test_many_secrets_in_one_text(spark):
+    pieces = [f"{i:024x}" if i % 3 else f"token={i:024x}" for i in range(20_000)]
+    docs = spark.createDataFrame([(1, "é\n".join(pieces), "mine")], "doc_id int, text string, secrets string")
+    began = time.monotonic()
+    found = find_secrets(docs).first()["secrets"]
+    assert [tuple(s) for s in found] == brute_force("é\n".join(pieces))
+    row = redact_secrets(docs).first()
+    assert row["text"] == "é\n".join(["[secret]"] * 20_000) and row["secrets"] == "mine"
+    assert time.monotonic() - began < 60
+
+
 def test_stored_documents(spark, small_dir):
     texts = dict(map(tuple, spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()))
     for row in document_secrets(spark, small_dir).collect():
