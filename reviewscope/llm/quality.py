@@ -2,8 +2,8 @@
 
 Every text is measured by a few ratios. Mergeable quantile sketches describe
 how each ratio is distributed within a language and source, and a text fails a
-rule if it lies far outside the bulk of its own kind. Sources with few texts in
-a language are judged by the merged sketches of the whole language.
+rule if it lies far outside the bulk of its own kind. The fewer texts a source
+has in a language, the more the merged sketches of the whole language count.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from reviewscope.llm.tables import stored, table
 _SPACES = " \t\n\x0b\f\r"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-#: Texts of a language and source from which its own distribution counts.
-LEAST_TEXTS = 100
+#: Texts of a language and source whose own distribution counts as much as the whole language's.
+EVEN_TEXTS = 100
 
 
 @dataclass(frozen=True)
@@ -93,8 +93,12 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def learn_thresholds(measures: DataFrame, rules: tuple[AdaptiveRule, ...] = RULES, least_texts: int = LEAST_TEXTS) -> DataFrame:
-    """``<rule>_low`` and ``<rule>_high`` for each ``lang`` and ``source`` of the measured texts with words."""
+def learn_thresholds(measures: DataFrame, rules: tuple[AdaptiveRule, ...] = RULES, even_texts: int = EVEN_TEXTS) -> DataFrame:
+    """``<rule>_low`` and ``<rule>_high`` for each ``lang`` and ``source`` of the measured texts with words.
+
+    Quartiles are means of the source's and the language's own, weighted by the
+    number of texts and ``even_texts``, so no single text moves them far.
+    """
     sketches = (
         measures.where("n_words > 0")
         .groupBy("lang", "source")
@@ -105,10 +109,10 @@ def learn_thresholds(measures: DataFrame, rules: tuple[AdaptiveRule, ...] = RULE
         *[F.kll_merge_agg_double(r.name).alias(f"whole_{r.name}") for r in rules]
     )
     joined = sketches.join(whole, F.col("lang").eqNullSafe(F.col("whole_lang")))
-    bounds = []
+    bounds, own = [], F.col("texts") / (F.col("texts") + even_texts)
     for rule in rules:
-        sketch = F.when(F.col("texts") >= least_texts, F.col(rule.name)).otherwise(F.col(f"whole_{rule.name}"))
-        lower, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
+        quantile = lambda name, rank: F.kll_sketch_get_quantile_double(name, F.lit(rank))
+        lower, upper = (own * quantile(rule.name, rank) + (1 - own) * quantile(f"whole_{rule.name}", rank) for rank in (0.25, 0.75))
         reach = rule.reach * F.greatest(upper - lower, F.lit(rule.least_spread))
         bounds.append((lower - reach if rule.both_sides else F.lit(float("-inf"))).alias(f"{rule.name}_low"))
         bounds.append((upper + reach).alias(f"{rule.name}_high"))
@@ -120,15 +124,16 @@ def judge_quality(docs: DataFrame, rules: tuple[AdaptiveRule, ...] = RULES) -> D
 
     Base rules come first: a text needs 50 words, and at most half of them may
     lie in repeated windows. ``docs`` needs ``lang`` and ``source``; nulls there
-    form a kind of their own. The text itself is left out.
+    form a kind of their own. The text itself is left out. Columns named like a
+    result are replaced. Repeated rows are judged alike, and each counts.
     """
-    measures = stored(text_measures(docs), "measures")
-    thresholds = stored(learn_thresholds(measures, rules), "thresholds").toDF(
-        "_lang", "_source", *[f"{r.name}_{side}" for r in rules for side in ("low", "high")]
-    )
-    same_kind = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
+    measures = stored(text_measures(docs.drop("base_failed", "failed_rules", "kept")), "measures")
+    thresholds = stored(learn_thresholds(measures, rules), "thresholds")
+    bounds = F.struct(*thresholds.columns[2:]).alias("_bounds")
+    thresholds = thresholds.select(F.struct("lang", "source").alias("_kind"), bounds)
+    same_kind = F.struct("lang", "source").eqNullSafe(F.col("_kind"))
     fails = [
-        F.when((F.expr(r.ratio) < F.col(f"{r.name}_low")) | (F.expr(r.ratio) > F.col(f"{r.name}_high")), r.name)
+        F.when((F.expr(r.ratio) < F.col(f"_bounds.{r.name}_low")) | (F.expr(r.ratio) > F.col(f"_bounds.{r.name}_high")), r.name)
         for r in rules
     ]
     base_failed = (F.col("n_words") < LEAST_WORDS) | (

@@ -51,3 +51,16 @@ def test_thresholds_adapt_to_the_kind(spark):
     assert "symbols" in got[2000]["failed_rules"] and not got[2000]["base_failed"]
     assert got[2001]["base_failed"] and got[2002]["base_failed"] and got[4001]["base_failed"]
     assert judge_quality(docs.limit(0)).count() == 0
+
+
+def test_one_more_text_changes_little(spark):
+    draw = random.Random(7)
+    text = lambda share: " ".join("".join(draw.choices("abcdefgh", k=5)) + " |" * (draw.random() < share) for _ in range(80))
+    rows = [(i, text(0.05), "en", "news", "x") for i in range(400)]
+    rows += [(1000 + i, text(draw.uniform(0, 0.9)), "en", "data", "x") for i in range(130)]
+    kept = []
+    for more in (29, 30, 99, 100):
+        docs = spark.createDataFrame(rows[: 400 + more], "doc_id int, text string, lang string, source string, failed_rules string")
+        kept.append({r["doc_id"] for r in judge_quality(docs).where("kept").collect()})
+    assert len(kept[0] ^ kept[1]) < 5 and len(kept[2] ^ kept[3]) < 5
+    assert 400 < len(kept[0]) < 427
