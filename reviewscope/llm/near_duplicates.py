@@ -36,6 +36,9 @@ LEAST_PERCENT = 80
 SAMPLES = SKETCH_BITS = 2048
 #: Five standard deviations of an estimate for long texts; pairs estimated further below a link are none.
 ESTIMATE_MARGIN = 0.06
+#: Samples by which a pair's overlap may be underestimated besides, since two shingles may fall into one part.
+#: For short texts that is a large share, so nearly all of their pairs are checked on the full sets.
+LOST_SAMPLES = 4
 #: Members of a bucket's block; a task compares two blocks at a time.
 BLOCK_MEMBERS = 1024
 
@@ -123,6 +126,12 @@ class Members:
         possible = np.minimum(self.sizes, self.sizes[one]) >= self.overlap * np.maximum(self.sizes, self.sizes[one])
         return np.where(possible, overlap, 0.0)
 
+    def most(self, one: int) -> np.ndarray:
+        """The estimates, raised by what short texts may have lost."""
+        overlap = self.estimates(one)
+        union = (self.sizes + self.sizes[one]) / (1 + overlap)
+        return np.where(overlap > 0, overlap + LOST_SAMPLES / union, 0.0)
+
     def strongest(self) -> Iterator[tuple[int, int]]:
         """A spanning forest of the strongest possible links."""
         best, source = np.full(len(self.ids), -1.0), np.zeros(len(self.ids), int)
@@ -132,7 +141,7 @@ class Members:
             reached[one] = True
             if best[one] >= self.least:
                 yield int(source[one]), one
-            found = self.estimates(one)
+            found = self.most(one)
             closer = ~reached & (found > best)
             best[closer], source[closer] = found[closer], one
 
@@ -142,7 +151,7 @@ class Members:
             other = self.groups != self.groups[one]
             other[: one + 1] = False
             if other.any():
-                possible = np.flatnonzero(other & (self.estimates(one) >= self.least))
+                possible = np.flatnonzero(other & (self.most(one) >= self.least))
                 first = np.argmax(self.buckets[possible] == self.buckets[one], axis=1)
                 for two in possible[self.buckets[one][first] == self.bucket]:
                     yield one, int(two)

@@ -114,3 +114,13 @@ def test_components_of_a_long_chain(spark):
     got = connected_components(spark.createDataFrame(chain, "a bigint, b bigint")).collect()
     assert {(r[0], r[1]) for r in got} == {(i, 0) for i in range(1, 301)} | {(500, 400), (450, 400), (601, 600)}
     assert len(shingle_set("a b c d e f")) == 2
+
+
+def test_no_short_pair_is_missed(spark):
+    draw = random.Random(12)
+    word, rows = lambda: f"{draw.getrandbits(40):x}", []
+    for pair in range(10_000):
+        words = [word() for _ in range(draw.choice([10, 10, 12, 20, 30]))]  # 85.7 % of the shingles in common, or more
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join([*words, word()]))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(8)
+    assert near_duplicate_groups(docs, percent=85).where("component_id <> doc_id - doc_id % 2").count() == 0
