@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewscope.llm.tables import table
+from reviewscope.llm.tables import delete, stored, table
 
 WINDOW_WORDS = 10
-#: Benchmark text searched for in one pass; its tables are broadcast. A larger benchmark takes more passes.
-PASS_BYTES = 16 << 20
+#: Benchmark text searched for in one pass; a larger benchmark takes more. The tables of a pass take
+#: some 90 times as much memory in each Python worker.
+PASS_BYTES = 4 << 20
 
 FOUND_TYPE = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>>"
 
@@ -127,26 +128,35 @@ def find_benchmark_text(
     text_col: str = "text",
     window: int = WINDOW_WORDS,
     pass_bytes: int = PASS_BYTES,
+    into: str = "found",
 ) -> DataFrame:
-    """Add ``found``: the word count, merged word spans that repeat benchmark text, and the items they come from.
+    """Add ``found``, or a column named ``into``: the word count, merged word spans that repeat benchmark text, and the items they come from.
 
     Spans count words, end exclusive; items are ids as text, sorted. A null or
     wordless text gives no words and no spans. Items without words are never
     found; an item without an id marks words but is not listed. An existing
-    column ``found`` is replaced. An empty benchmark finds nothing.
+    column of that name is replaced. Repeated rows get equal results. An empty
+    benchmark finds nothing.
 
-    The search tables are broadcast, ``pass_bytes`` of benchmark text at a
-    time, so their size has a bound whatever the benchmark's size.
+    The search tables are broadcast, ``pass_bytes`` of benchmark text at a time.
+    The result of each pass but the last is stored, so that only one pass's
+    tables are in memory, whatever the benchmark's size.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text").where("text is not null")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     passes = max(1, -(-size // pass_bytes))
-    found = docs.withColumn("found", F.lit(None).cast(FOUND_TYPE))
+    found, before = docs.withColumn(into, F.lit(None).cast(FOUND_TYPE)), None
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k) if passes > 1 else items
         tables = spark.sparkContext.broadcast(pattern_tables([tuple(r) for r in part.collect()], window))
-        found = found.withColumn("found", _search_udf(tables)(F.col(text_col), F.col("found")))
+        found = found.withColumn(into, _search_udf(tables)(F.col(text_col), F.col(into)))
+        if k < passes - 1:
+            found = stored(found, "benchmark_pass")
+            tables.destroy()
+            if before is not None:
+                delete(before)
+            before = found
     return found
 
 
@@ -167,5 +177,5 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark window, with their own columns."""
-    found = find_benchmark_text(docs, benchmark)
-    return found.where(F.size("found.spans") == 0).select(*docs.columns)
+    found = find_benchmark_text(docs, benchmark, into="_benchmark")
+    return found.where(F.size("_benchmark.spans") == 0).select(*docs.columns)

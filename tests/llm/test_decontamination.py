@@ -63,3 +63,4 @@ def test_empty_tables_and_kept_columns(spark):
     assert drop_contaminated(docs.limit(0), bench).count() == 0
     left = drop_contaminated(docs, bench)
     assert left.columns == docs.columns and [r.doc_id for r in left.collect()] == [2]
+    assert drop_contaminated(docs.withColumnRenamed("lang", "found"), bench).first()["found"] is None
