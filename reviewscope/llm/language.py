@@ -139,16 +139,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def keep_known_languages(docs: DataFrame, least_score: float = 0.03) -> DataFrame:
-    """Documents with letters whose closest language is at least ``least_score`` near, with their own columns.
-
-    The default is the cosine that unrelated vectors of 1,024 dimensions have by chance.
-    Prototypes are learned from the documents' own labels. Without any label
-    nothing can be judged, and all documents stay.
+def keep_known_languages(docs: DataFrame, least_score: float = 0.03, long_score: float = 0.18) -> DataFrame:
+    """Documents with letters that are near enough to a language, with their own columns.
+
+    Null and letterless texts go. Unrelated vectors of 1,024 dimensions have a
+    cosine of about ``least_score`` by chance, which is all that a word or two can
+    be held to. Longer texts must come closer, up to ``long_score``: random
+    letters stay below it, however many there are. Prototypes are learned from the
+    documents' own labels. Without any label, every text with letters stays.
     """
     prototypes = learn_prototypes(docs)
     if not prototypes:
-        return docs
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_language", language_of(docs, F.col("text"), prototypes))
-    kept = (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= least_score)
+    length = F.length("text")
+    needed = least_score + (long_score - least_score) * length / (length + 200)
+    kept = (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= needed)
     return found.where(kept).select(*docs.columns)

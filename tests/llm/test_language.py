@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reviewscope.llm.language import (
     DIMENSIONS, TrigramVectors, keep_known_languages, language_of, learn_prototypes,
@@ -61,3 +62,14 @@ def test_filter_keeps_columns_and_clean_documents(spark):
     kept = keep_known_languages(docs)
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == list(range(30))
     assert keep_known_languages(docs.limit(0)).count() == 0
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r["doc_id"] for r in keep_known_languages(unlabelled).collect()) == list(range(30))
+
+
+def test_random_letters_are_no_language(spark):
+    draw = random.Random(6)
+    noise = lambda letters: " ".join("".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(150))
+    rows = [(i, made_text(draw, lang, 30), lang) for i, lang in enumerate([*SYLLABLES] * 10)]
+    rows += [(100 + i, noise(letters), None) for i, letters in enumerate(["abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрст", "東京都大阪市京都府"] * 10)]
+    kept = {r["doc_id"] for r in keep_known_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string")).collect()}
+    assert set(range(30)) <= kept and len(kept) < 35
