@@ -9,7 +9,6 @@ Rules without mandatory trigrams search every text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from re import _constants as sre  # the syntax tree of the standard library's own parser
