@@ -222,7 +222,7 @@ def feature_import(exported: DataFrame, data_type: str = "clean") -> DataFrame:
 def token_variant_diff(reviews_raw: DataFrame, reviews_cleaned: DataFrame) -> DataFrame:
     """Reviews whose raw and clean feature tokens differ, as ordered lists with repeats.
 
-    Both lists come from the same review row, so no join of variants is needed.
+    The two texts of a review are joined by its id.
     """
     joined = reviews_raw.select("id", "text").join(reviews_cleaned.select("id", "clean_text"), "id")
     raw = remove_stop_words(joined.withColumn("rt", tokenize_column(F.col("text"))), "rt", "raw_tokens")
