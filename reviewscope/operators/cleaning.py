@@ -88,6 +88,12 @@ def review_truth(
     return review_measures(feed, threshold, bounds).select("id", "rating_label", "length_bucket")
 
 
+def text_digests(feed: DataFrame) -> DataFrame:
+    """(id, digest) of every review: a SHA-256 that is equal for equal cleaned texts, without a shuffle of text."""
+    digest = F.sha2(clean_text(F.col("text")), 256)
+    return latest_per_key(parse_records(feed).withColumn("digest", digest), ["id"], FEED_ORDER, ["id", "digest"])
+
+
 def stripped_tags(reviews_raw: DataFrame) -> DataFrame:
     """Raw text with every markup tag replaced by one space, nothing else changed."""
     return reviews_raw.select("id", strip_html_tags(F.coalesce("text", F.lit(""))).alias("stripped"))

@@ -115,10 +115,11 @@ def score(model, rows: DataFrame, model_name: str, data_type: str, keep: Sequenc
     )
 
 
-def fit_variant(modelling: DataFrame, model_name: str, data_type: str, seed: int = DEFAULT_SEED_MODELS):
-    """Fit one model on one variant's training rows."""
+def fit_variant(modelling: DataFrame, model_name: str, data_type: str, seed: int = DEFAULT_SEED_MODELS, **settings):
+    """Fit one model on one variant's training rows, with some of its estimator's parameters changed."""
     train = modelling.where((F.col("data_type") == data_type) & (F.col("split") == "train"))
-    return make_classifier(model_name, seed).fit(train)
+    estimator = make_classifier(model_name, seed)
+    return estimator.fit(train, {estimator.getParam(name): value for name, value in settings.items()})
 
 
 def fit_pairs(

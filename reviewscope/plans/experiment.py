@@ -164,6 +164,25 @@ def minimum_slice(feed: DataFrame, settings: ExperimentSettings | None = None) -
         build.release()
 
 
+def run_stage_by_stage(feed: DataFrame, store: TableStore, settings: ExperimentSettings | None = None) -> DataFrame:
+    """The results of ``minimum_slice``, with each stage reading only what earlier ones wrote to ``store``.
+
+    Stored rows with an incoming key are replaced and others stay, so a second
+    run on the same feed changes nothing. Returns model_metrics as read back.
+    """
+    s = settings or ExperimentSettings(models=["NB"])
+    store.upsert("reviews_raw", ingest_reviews(feed))
+    store.upsert("reviews_cleaned", clean_reviews(store.read_nonempty("reviews_raw"), s.bounds))
+    store.upsert("reviews_labels", label_reviews(store.read_nonempty("reviews_cleaned"), s.threshold))
+    documents = review_documents(store.read("reviews_raw"), store.read("reviews_cleaned"))
+    store.upsert("reviews_features", feature_rows(materialize(term_counts(documents, s.num_features))))
+    labels = store.read_nonempty("reviews_labels")
+    with ModellingSet(store.read_nonempty("reviews_features"), labels, s.seed, s.test_percent) as modelling:
+        store.upsert("model_predictions", model_grid(modelling, s.models, s.variants, s.seed, parallelism=s.parallelism))
+    scored = scored_rows(store.read("model_predictions"), labels, store.read("reviews_cleaned"))
+    return store.upsert("model_metrics", sliced_metrics(scored))
+
+
 def stage_row_counts(store: TableStore) -> DataFrame:
     """Row count of each stage table; refuses to report when model_metrics is empty."""
     if not store.exists("model_metrics") or store.read("model_metrics").isEmpty():

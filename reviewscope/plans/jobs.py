@@ -27,6 +27,7 @@ from reviewscope.operators import (
     split,
     trends,
     trust,
+    tuning,
     validation,
 )
 from reviewscope.plans import experiment
@@ -34,6 +35,7 @@ from reviewscope.functions.parsing import utc_date
 from reviewscope.functions.split import split_of
 from reviewscope.functions.text import clean_text
 from reviewscope.session import materialize
+from reviewscope.sources.connector import ConnectorStore
 from reviewscope.sources.feed import FEED_ORDER, read_review_feed
 from reviewscope.sources.migration import migrate_tables
 from reviewscope.sources.tables import STAGE_TABLES, TableStore, default_store, latest_per_key, scan_table, store_root
@@ -543,6 +545,31 @@ def preprocessing_ablation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.preprocessing_ablation(r.documents, r.labels)
 
 
+def tune_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best main setting of each classifier, and what it gains on the test reviews."""
+    build = features.FeatureBuild(_documents(spark, data_dir), idf_fit_filter=features.train_only_idf_filter())
+    try:
+        return tuning.tune_models(build.vectors(), Reviews(spark, data_dir).labels)
+    finally:
+        build.release()
+
+
+def learning_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each classifier's results grow with the number of training reviews."""
+    r = Reviews(spark, data_dir)
+    return tuning.learning_curve(r.documents, r.labels)
+
+
+def train_test_leakage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results on test reviews whose text also occurs in the training set, and on the others."""
+    r = Reviews(spark, data_dir)
+    build = features.FeatureBuild(r.documents)
+    try:
+        return tuning.train_test_leakage(build.vectors(), r.labels, cleaning.text_digests(r.feed))
+    finally:
+        build.release()
+
+
 def score_with_saved_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the ten models, then score the test reviews from the stored form."""
     r = Reviews(spark, data_dir)
@@ -577,6 +604,18 @@ def minimum_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.minimum_slice(feed_of(spark, data_dir))
 
 
+def run_through_connector_job(
+    spark: SparkSession, data_dir: str, fmt: str = "orc", root: str | None = None, **options: str
+) -> DataFrame:
+    """The minimum slice with all six stage tables written and read through a connector.
+
+    ``fmt`` and ``options`` name it. Tables go to ``root``, by default to a new
+    folder, so the result rests on this feed alone.
+    """
+    root = root or f"{_store(spark, data_dir, 'run_through_connector').root}/{uuid.uuid4().hex}"
+    return experiment.run_stage_by_stage(feed_of(spark, data_dir), ConnectorStore(spark, fmt, root, **options))
+
+
 def stage_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of every stage table after a full run; refuses empty metrics."""
     store = _store(spark, data_dir, "stage_row_counts")

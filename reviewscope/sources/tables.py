@@ -166,8 +166,15 @@ class TableStore:
             wanted = f"version {version} of table {name!r}" if versions else f"table {name!r}"
             raise TableMissing(f"{wanted} has not been written under {self.root}")
         path = f"{self.table_path(name)}/{self.VERSION_PREFIX}{version or versions[-1]:06d}"
+        return self._load(name, path)
+
+    def _load(self, name: str, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
+    def _save(self, df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+
     def read_nonempty(self, name: str) -> DataFrame:
         """Scan a table a later step depends on; refuse a missing or empty one."""
         df = self.read(name)
@@ -177,11 +184,8 @@ class TableStore:
 
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` as the table's new version and return a scan of it."""
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
         path = self._next_version_path(name)
-        writer.parquet(path)
+        self._save(df, path, partition_by)
         self._own_versions.setdefault(name, []).append(path)
         return self.read(name)
 
