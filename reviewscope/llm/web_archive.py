@@ -26,8 +26,12 @@ from reviewscope.session import checkpoint_dir
 
 #: Smaller payloads are always stored in full.
 LEAST_REVISIT_BYTES = 100
-#: Payload bytes of an archive file, by the mean payload; a task reads a file whole.
+#: Most bytes of an archive file, unless a single record is longer; a task reads a file whole.
 ARCHIVE_BYTES = 24 << 20
+#: Records of an archive file: as many as fit if all are as long as the longest.
+RECORDS_PER_FILE = (4096, 512, 64, 8, 1)
+#: More than a record's headers take, apart from its URL.
+HEADER_BYTES = 1000
 
 _END = "\r\n\r\n"
 _START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
@@ -46,16 +50,23 @@ def write_archives(pages: DataFrame, path: str, date: str, archive_bytes: int =
     url an empty target, a null page id an empty name; rows that share the
     smallest id of a payload are all responses. An empty table gives an empty
     archive.
+
+    Pages of similar length are written together, so that a fixed number of
+    records keeps each file within ``archive_bytes``.
     """
-    payload = F.coalesce(F.col("html"), F.lit(""))
-    hashed = pages.select("page_id", "url", payload.alias("payload")).select(
+    payload, url = F.coalesce(F.col("html"), F.lit("")), F.coalesce(F.col("url"), F.lit(""))
+    length = F.octet_length(payload).cast("bigint") + 3 * F.octet_length(url) + HEADER_BYTES
+    fitting = F.coalesce(*[F.when(length * count <= archive_bytes, count) for count in RECORDS_PER_FILE], F.lit(1))
+    hashed = pages.select("page_id", url.alias("url"), payload.alias("payload"), fitting.alias("per_file")).select(
         "*", F.octet_length("payload").alias("size"), F.sha2("payload", 256).alias("digest")
     )
     payloads = stored(
-        hashed.groupBy("digest", "size").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("copies")),
+        hashed.groupBy("digest", "size").agg(
+            F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.bit_or("per_file").alias("per_file")
+        ),
         "payloads",
     )
-    total, records = payloads.agg(F.sum(F.col("size") * F.col("copies")), F.sum("copies")).first()
+    occurring = payloads.agg(F.bit_or("per_file")).first()[0] or RECORDS_PER_FILE[0]  # counts are single bits
     # stored, so that its real size decides how it is joined: a small table leaves the payloads where they are
     shared = stored(
         payloads.where((F.col("copies") > 1) & (F.col("size") >= LEAST_REVISIT_BYTES)).select("digest", "first_id"), "shared"
@@ -73,7 +84,7 @@ def write_archives(pages: DataFrame, path: str, date: str, archive_bytes: int =
         "WARC-Type": F.when(F.col("revisit"), "revisit").otherwise("response"),
         "WARC-Record-ID": name(F.col("page_id")),
         "WARC-Date": F.lit(date),
-        "WARC-Target-URI": F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", "%20"),
+        "WARC-Target-URI": F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"),
         "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
         "WARC-Block-Digest": F.concat(F.lit("sha256:"), F.sha2("block", 256)),
         "WARC-Refers-To": F.when(F.col("revisit"), name(F.col("first_id"))),
@@ -85,8 +96,12 @@ def write_archives(pages: DataFrame, path: str, date: str, archive_bytes: int =
     }
     lines = [F.concat(F.lit(f"{key}: "), value) for key, value in headers.items()]  # null without a value, and left out
     record = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit(_END), F.col("block"))
-    per_file = max(1, archive_bytes * (records or 0) // max(1, total or 0))
-    blocks.select(record.alias("record")).write.option("lineSep", _END).option("maxRecordsPerFile", per_file).text(path)
+    mode = "errorifexists"
+    for count in RECORDS_PER_FILE:
+        if count & occurring:
+            alike = blocks.where(F.col("per_file") == count).select(record.alias("record"))
+            alike.write.mode(mode).option("lineSep", _END).option("maxRecordsPerFile", count).text(path)
+            mode = "append"
 
 
 def _record(data: bytes, at: int) -> tuple[dict, int] | str:

@@ -87,6 +87,23 @@ def test_round_trip(spark, tmp_path):
         assert row["payload"] == (None if revisit else payload)
 
 
+def test_files_stay_within_their_limit(spark, tmp_path):
+    limit = 200_000
+    sizes = [10, 300, 5_000, 40_000, 90_000, 150_000, 500_000]
+    pages = spark.range(1400).selectExpr(
+        "id page_id", "'http://made.up/' || repeat('x', id % 900) url",
+        f"id || repeat('y', element_at(array({', '.join(map(str, sizes))}), int(greatest(1, id % 50 - 42)))) html",
+    ).coalesce(1)
+    write_archives(pages, str(tmp_path / "a"), "2024-01-01T00:00:00Z", archive_bytes=limit)
+    files = {}
+    for row in read_archives(spark, str(tmp_path / "a")).select("archive", "kind", "length", "record_id").collect():
+        assert row["kind"] == "record"
+        files.setdefault(row["archive"], []).append(row["length"])
+    assert sum(map(len, files.values())) == 1400
+    assert all(sum(lengths) <= limit or len(lengths) == 1 for lengths in files.values())
+    assert max(map(len, files.values())) > 50
+
+
 def test_empty_table(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id int, url string, html string"), str(tmp_path / "e"), "2024-01-01T00:00:00Z")
     assert read_archives(spark, str(tmp_path / "e")).count() == 0
