@@ -97,7 +97,7 @@ def number_slots(rows: DataFrame, shard_col: str, order: list[str], blocks: int
     # at most one row per shard and block
     return (
         blocked.withColumn("_row", F.row_number().over(within))
-        .join(F.broadcast(starts), [shard_col, "_block"])
+        .join(starts, [shard_col, "_block"])
         .withColumn("slot", F.col("_start") + F.col("_row") - 1)
         .drop("_block", "_start", "_row")
     )
