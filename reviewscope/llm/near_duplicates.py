@@ -12,7 +12,10 @@ percentage of their union. The search runs in steps, each over all texts:
    joined into groups; then every remaining pair that may link two different
    groups is confirmed as well. Links inside a group would change nothing.
 
-Large buckets are compared block by block in separate tasks.
+Large buckets are dealt into blocks. The first search compares texts within a
+block, and each band deals them anew, so near copies soon form one group. The
+second one compares blocks with each other, but never those of one group. The
+work on a large group of near copies is thus in proportion to its size.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewscope.llm.components import connected_components
@@ -113,23 +116,24 @@ class Members:
         """The expected number of hash range parts with a sample, for sets of a size."""
         return SAMPLES * -np.expm1(-size / SAMPLES)
 
-    def estimates(self, one: int) -> np.ndarray:
-        """The estimated overlap of a member with each member; 0 where the sizes alone rule a link out."""
-        differing = np.bitwise_count(self.sketches ^ self.sketches[one]).sum(axis=1, dtype=np.int64)
+    def estimates(self, one: int, others: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The estimated overlap of a member with each of ``others``; 0 where the sizes alone rule a link out."""
+        differing = np.bitwise_count(self.sketches[others] ^ self.sketches[one]).sum(axis=1, dtype=np.int64)
         only_one = -SKETCH_BITS / 2 * np.log(np.maximum(1 - 2 * differing / SKETCH_BITS, 1e-9))
-        common = (self.samples + self.samples[one] - only_one) / 2
+        sizes, samples = self.sizes[others], self.samples[others] + self.samples[one]
+        common = (samples - only_one) / 2
         overlap = self.overlap
         for _ in range(2):  # how many parts of the hash range the union reaches depends on the overlap
-            union = (self.sizes + self.sizes[one]) / (1 + overlap)
-            reached = self.reach(union) * (self.samples + self.samples[one]) / (self.reached + self.reached[one])
+            union = (sizes + self.sizes[one]) / (1 + overlap)
+            reached = self.reach(union) * samples / (self.reached[others] + self.reached[one])
             overlap = np.clip(common / reached, 0, 1)
-        possible = np.minimum(self.sizes, self.sizes[one]) >= self.overlap * np.maximum(self.sizes, self.sizes[one])
+        possible = np.minimum(sizes, self.sizes[one]) >= self.overlap * np.maximum(sizes, self.sizes[one])
         return np.where(possible, overlap, 0.0)
 
-    def most(self, one: int) -> np.ndarray:
+    def most(self, one: int, others: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The estimates, raised by what short texts may have lost."""
-        overlap = self.estimates(one)
-        union = (self.sizes + self.sizes[one]) / (1 + overlap)
+        overlap = self.estimates(one, others)
+        union = (self.sizes[others] + self.sizes[one]) / (1 + overlap)
         return np.where(overlap > 0, overlap + LOST_SAMPLES / union, 0.0)
 
     def strongest(self) -> Iterator[tuple[int, int]]:
@@ -148,10 +152,9 @@ class Members:
     def between_groups(self) -> Iterator[tuple[int, int]]:
         """Every possible link between members of different groups, left to the first bucket that both share."""
         for one in range(len(self.ids) - 1):
-            other = self.groups != self.groups[one]
-            other[: one + 1] = False
-            if other.any():
-                possible = np.flatnonzero(other & (self.most(one) >= self.least))
+            others = one + 1 + np.flatnonzero(self.groups[one + 1 :] != self.groups[one])
+            if len(others):
+                possible = others[self.most(one, others) >= self.least]
                 first = np.argmax(self.buckets[possible] == self.buckets[one], axis=1)
                 for two in possible[self.buckets[one][first] == self.bucket]:
                     yield one, int(two)
@@ -172,24 +175,49 @@ def candidate_pairs(members: DataFrame, percent: int, between_groups: bool) -> D
     return dealt.mapInArrow(compare, "a bigint, b bigint").where("a <> b").distinct()
 
 
-def crowded_places(classes: DataFrame) -> DataFrame:
-    """Where classes meet: (``place``, ``bucket``, ``class_id``) for every bucket of two or more.
+def crowded_buckets(classes: DataFrame) -> DataFrame:
+    """(``bucket``, ``class_id``, ``members``) for every bucket of two or more classes."""
+    buckets = classes.select("class_id", F.explode("buckets").alias("bucket"))
+    return buckets.join(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "bucket")
+
+
+def places_within_buckets(crowded: DataFrame) -> DataFrame:
+    """``crowded`` with a ``place`` for each class. Every bucket deals its classes into blocks in its own way."""
+    block = F.pmod(F.xxhash64("class_id", "bucket"), F.ceil(F.col("members") / BLOCK_MEMBERS))
+    return crowded.select("class_id", "bucket", F.xxhash64("bucket", block).alias("place"))
+
+
+def places_between_groups(grouped: DataFrame) -> DataFrame:
+    """Where classes of different groups meet, from the ``component_id`` of each ``class_id`` in a ``bucket``.
 
-    A large bucket is split into blocks, and each pair of blocks is a place.
+    A group of more than a block has blocks of its own, and the others of a bucket
+    share theirs. Each pair of blocks is a place, unless one group fills both.
     """
-    buckets = classes.select("class_id", F.explode("buckets").alias("bucket"))
-    crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS)
-    own = F.pmod(F.xxhash64("class_id"), F.col("blocks"))
-    others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda other: other != F.col("own"))
-    pairs = F.transform(
-        others, lambda other: F.xxhash64("bucket", F.least("own", other), F.greatest("own", other))
+    rows = F.count(F.lit(1))
+    sizes = grouped.groupBy("bucket", "component_id").agg(rows.alias("n")).withColumn("large", F.col("n") > BLOCK_MEMBERS)
+    sizes = sizes.withColumn("owner", F.when(F.col("large"), F.col("component_id")).otherwise(0))
+    whole = Window.partitionBy("bucket")  # a row per large group, and one for all others
+    so_far = whole.orderBy("large", "owner").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = (
+        sizes.groupBy("bucket", "large", "owner")
+        .agg(F.ceil(F.sum("n") / BLOCK_MEMBERS).alias("blocks"), rows.alias("groups"))
+        .withColumn("next", F.sum("blocks").over(so_far))
+        .withColumn("all", F.sum("blocks").over(whole))
+        .withColumn("groups", F.sum("groups").over(whole))
+        .where("groups > 1")
+        .withColumn("first", F.col("next") - F.col("blocks"))
     )
+
+    def numbers(start: Column, end: Column) -> Column:
+        return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array().cast("array<bigint>"))
+
+    none, own = F.lit(0).cast("bigint"), F.col("first") + F.pmod(F.xxhash64("class_id"), F.col("blocks"))
+    elsewhere = F.concat(numbers(none, F.col("first")), numbers(F.col("next"), F.col("all")))
     return (
-        buckets.join(crowded, "bucket")
-        .withColumn("blocks", blocks)
+        grouped.join(sizes.join(blocks, ["bucket", "large", "owner"]), ["bucket", "component_id"])
         .withColumn("own", own)
-        .select("class_id", "bucket", F.explode(F.when(F.col("blocks") == 1, F.array("bucket")).otherwise(pairs)).alias("place"))
+        .withColumn("other", F.explode(F.when(F.col("large"), elsewhere).otherwise(numbers(none, F.col("all")))))
+        .select("class_id", "component_id", "bucket", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("place"))
     )
 
 
@@ -233,17 +261,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = LEAST_PERCENT) -> Data
     classes = stored(same.agg(F.min("doc_id").alias("class_id"), *[F.first(c).alias(c) for c in payload]), "classes")
 
     named = classes.where("class_id is not null")
-    places = stored(crowded_places(named), "places")
-    texts = stored(docs.join(places.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
-    members = places.join(named.select("class_id", *payload), "class_id")
+    crowded = stored(crowded_buckets(named), "buckets")
+    texts = stored(docs.join(crowded.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
+    sketches = named.select("class_id", *payload)
 
-    apart = members.withColumn("component_id", F.col("class_id"))
+    apart = places_within_buckets(crowded).join(sketches, "class_id").withColumn("component_id", F.col("class_id"))
     strong = stored(confirmed(candidate_pairs(apart, percent, between_groups=False), texts, percent), "links")
     groups = connected_components(strong)
-    grouped = members.join(groups.toDF("class_id", "component_id"), "class_id", "left").withColumn(
-        "component_id", F.coalesce("component_id", "class_id")
-    )
-    others = confirmed(candidate_pairs(grouped, percent, between_groups=True), texts, percent)
+    own_group = F.coalesce("component_id", "class_id").alias("component_id")
+    grouped = crowded.join(groups.toDF("class_id", "component_id"), "class_id", "left").select("bucket", "class_id", own_group)
+    met = places_between_groups(stored(grouped, "groups", crowded)).join(sketches, "class_id")
+    others = confirmed(candidate_pairs(met, percent, between_groups=True), texts, percent)
     groups = connected_components(groups.toDF("a", "b").unionByName(others))
 
     component = F.coalesce("component_id", "class_id", "doc_id")

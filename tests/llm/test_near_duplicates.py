@@ -66,6 +66,29 @@ def test_groups_equal_brute_force(spark, monkeypatch, block):
             assert row["kept"] == (row["doc_id"] == row["component_id"])
 
 
+def test_only_different_groups_meet_again(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 10)
+    buckets = {
+        1: {0: 1_000},  # one group fills the bucket
+        2: {0: 1_000, 5_000: 1},  # a large group and a text of its own
+        3: {0: 35, 1_000: 25, 2_000: 4, **{i: 1 for i in range(3_000, 3_020)}},
+        4: {7: 1, 8: 2},
+    }
+    rows = [(bucket, first + i, first) for bucket, groups in buckets.items() for first, n in groups.items() for i in range(n)]
+    grouped = spark.createDataFrame(rows, "bucket bigint, class_id bigint, component_id bigint")
+    places = near_duplicates.places_between_groups(grouped).toPandas()
+    counts = places.groupby("bucket").size()
+    assert 1 not in counts and counts[2] < 1_000 + 200
+    met = {}
+    for (bucket, _), members in places.groupby(["bucket", "place"]):
+        assert len(members) < 60
+        ids = members["class_id"].tolist()
+        met.setdefault(bucket, set()).update((a, b) for a in ids for b in ids)
+    for bucket in (2, 3, 4):
+        own = [row for row in rows if row[0] == bucket]
+        assert all((a, b) in met[bucket] for _, a, one in own for _, b, other in own if one != other)
+
+
 def test_odd_rows_and_kept_columns(spark):
     text = "a b c d e f g h"
     rows = [(5, text, "x"), (5, text, "x"), (7, text, "y"), (None, text, "z"), (None, None, "z"), (9, None, None)]
