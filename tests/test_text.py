@@ -4,6 +4,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from reviewscope.functions import clean_text, length_bucket, lenient_int, rating_label, strip_html_tags
+from reviewscope.functions.text import strip_symbols
 from reviewscope.operators.features import remove_stop_words, tokenize_column
 
 CLEANING = [
@@ -47,6 +48,15 @@ def test_stray_brackets_remove_prose(spark):
     assert got == ["ok   maybe", "a<>b"]
 
 
+def test_every_character_is_a_symbol_unless_letter_digit_or_white_space(spark):
+    codes = [*range(0x3000), 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x1F600, 0x10FFFF]
+    df = spark.createDataFrame([(c, f"a{chr(c)}{chr(c)}b") for c in codes], "code int, text string")
+    changed = {r["code"] for r in df.where(strip_symbols(F.col("text")) == "a  b").collect()}
+    kept = {ord(c) for c in "abcdefghijklmnopqrstuvwxyz0123456789\t\n\x0b\f\r"}
+    assert changed == set(codes) - kept
+    assert df.where(F.col("code").isin(list(kept)) & (strip_symbols(F.col("text")) != F.col("text"))).isEmpty()
+
+
 def test_bucket_and_label_boundaries(spark):
     lengths = spark.createDataFrame([(x,) for x in (0, 49, 50, 199, 200, None)], "n int")
     assert [r[0] for r in lengths.select(length_bucket(F.col("n"))).collect()] == [
