@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewscope.operators.cleaning import clean_reviews, label_reviews
 from reviewscope.operators.features import FeatureBuild, review_documents, vector_indices, vector_values
-from reviewscope.operators.models import MODEL_NAMES, ModellingSet, OneClassTrainingData, model_grid
+from reviewscope.operators.models import MODEL_NAMES, ModellingSet, OneClassTrainingData, model_grid, modelling_set
 from reviewscope.plans.jobs import Reviews
 
 
@@ -86,3 +86,11 @@ def test_naive_bayes_matches_closed_form(spark, small_dir):
             m = max(score.values())
             prob = math.exp(score[1] - m) / (math.exp(score[0] - m) + math.exp(score[1] - m))
             assert math.isclose(p["probability"], prob, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_modelling_set_joins_only_the_columns_it_is_given(spark):
+    features = spark.createDataFrame([(1, "raw", 3, "good milk"), (2, "raw", 1, "no label")], "id bigint, data_type string, n_buckets int, text_field string")
+    labels = spark.createDataFrame([(1, 1)], "id bigint, rating_label int")
+    rows = modelling_set(features, labels)
+    assert rows.columns == ["id", "data_type", "n_buckets", "text", "label", "split"]
+    assert [tuple(r)[:5] for r in rows.collect()] == [(1, "raw", 3, "good milk", 1)]
