@@ -1,4 +1,4 @@
-"""Column-level building blocks. All are built-in Spark SQL expressions."""
+"""Column-level building blocks. All but ``terms`` are built-in Spark SQL expressions."""
 
 from reviewscope.functions.parsing import is_plain_integer, lenient_int, trim_blanks, utc_date, written_seconds
 from reviewscope.functions.text import (
